@@ -240,3 +240,38 @@ def evenly_spaced(df: DataFrame, col: str, r0: float = 0.0, r1: float = 1.0, nam
     if k <= 1:
         return numbered.select(col, F.lit((r0 + r1) / 2.0).alias(name))
     return numbered.select(col, (F.lit(float(r0)) + F.lit(float(r1 - r0)) * F.col("_i") / F.lit(float(k - 1))).alias(name))
+
+
+def running_sums(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    values: Sequence[str],
+    suffix: str = "_cum",
+    buckets: int = 32,
+) -> DataFrame:
+    """Inclusive running sums of ``values`` within ``keys`` in ascending ``order``.
+
+    ``order`` must be unique within a key.  Each key's rows are cut into up to
+    ``buckets`` contiguous value ranges at approximate quantiles, so a key with
+    very many rows is spread over many window partitions.  The per-bucket
+    totals (a small table) give the offset that carries each sum across bucket
+    boundaries.  Bucketing is a deterministic function of the value, so the
+    plan needs no materialisation and stays lazy.
+    """
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = df.groupBy(*keys).agg(F.percentile_approx(order, fractions, 1000).alias("_cuts"))
+    bucketed = df.join(cuts, list(keys)).withColumn(
+        "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(order)))
+    ).drop("_cuts")
+    totals = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, "_bucket", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values]
+    )
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = bucketed.join(offsets, [*keys, "_bucket"])
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"_o_{v}") + F.sum(v).over(inside)).alias(f"{v}{suffix}") for v in values],
+    )
