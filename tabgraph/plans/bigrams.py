@@ -34,6 +34,9 @@ def bigram_ratio_top_job(spark: SparkSession, count_files: str, out_path: str) -
     return top
 
 
+BIGRAM_INGEST_SQL = "SELECT bigram, year, occurrences, books FROM bigrams"
+
+
 def bigram_ingest_job(spark: SparkSession, count_files: str) -> DataFrame:
     """Typed read of many tab-separated count files; bad cells become null, rows are kept."""
     return read_glob(spark, count_files, BIGRAM_SCHEMA)

@@ -361,11 +361,17 @@ def degree_balance_histogram_job(spark: SparkSession, edge_files: str, out_path:
     return _write_and_read(spark, result, out_path, schema)
 
 
+EDGES_TSV_ROUNDTRIP_SQL = "SELECT src, dst, weight FROM edges"
+
+
 def edges_tsv_read(spark: SparkSession, edge_files: str) -> DataFrame:
     """Read exported edge lines back under ``src bigint, dst bigint, weight int``."""
     return read_edges(spark, edge_files, schema=EDGE_SCHEMA)
 
 
+PACKED_EDGES_INGEST_SQL = "SELECT src, dst FROM edges"
+
+
 def packed_edges_read(spark: SparkSession, packed_files: str) -> DataFrame:
     """Read 16-byte little-endian ``src, dst`` records in parallel."""
     return read_packed(spark, packed_files, [("src", "int64"), ("dst", "int64")])
