@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tabgraph.functions.scalars import classify_bands
 from tabgraph.operators import graph as G
 from tabgraph.operators.relational import ordered_positions
-from tabgraph.session import cut_lineage, read_table
+from tabgraph.session import cut_lineage, read_table, scratch_path
 from tabgraph.sources.delimited import EDGE_SCHEMA, read_edges, write_delimited
 from tabgraph.sources.packed import read_packed
 
@@ -264,18 +264,18 @@ SELECT * FROM s1 UNION ALL SELECT * FROM o2 UNION ALL SELECT * FROM i2
 EGO_NETWORK_SQL = _ego_sql()
 
 
-def ego_network(spark: SparkSession, data_dir: str, root: int = EGO_ROOT, n: int = EGO_CAP) -> DataFrame:
-    """Two-step neighbourhood of the root account, capped at ``n`` edges per step."""
-    return G.ego_network(_edges(spark, data_dir), root, n)
-
-
 def ego_network_job(spark: SparkSession, data_dir: str, out_path: str, root: int = EGO_ROOT, n: int = EGO_CAP) -> DataFrame:
     """Collect the ego network and write it as comma-separated ``src,dst,weight`` lines."""
-    ego = ego_network(spark, data_dir, root, n)
+    ego = cut_lineage(G.ego_network(_edges(spark, data_dir), root, n))
     write_delimited(ego, out_path, sep=",")
     return ego
 
 
+def ego_network(spark: SparkSession, data_dir: str, root: int = EGO_ROOT, n: int = EGO_CAP) -> DataFrame:
+    """Two-step neighbourhood of the root account, capped at ``n`` edges per step, saved as CSV text."""
+    return ego_network_job(spark, data_dir, scratch_path(spark, "ego-network"), root, n)
+
+
 def ego_network_metrics(spark: SparkSession, data_dir: str, root: int = EGO_ROOT, n: int = EGO_CAP) -> DataFrame:
     """Size, mean degree, directed diameter and mean path length of the collected ego network."""
     ego = G.ego_network(_edges(spark, data_dir), root, n)
