@@ -309,6 +309,24 @@ def flights_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+FLIGHTS_QUARANTINE_SQL = """
+SELECT f.*, concat_ws(',',
+         CASE WHEN f.origin_airport NOT IN (SELECT airport_code FROM airports) THEN 'origin_airport' END,
+         CASE WHEN f.destination_airport NOT IN (SELECT airport_code FROM airports) THEN 'destination_airport' END,
+         CASE WHEN f.airline NOT IN (SELECT airline_code FROM airlines) THEN 'airline' END) AS reason
+FROM flights f
+WHERE f.origin_airport NOT IN (SELECT airport_code FROM airports)
+   OR f.destination_airport NOT IN (SELECT airport_code FROM airports)
+   OR f.airline NOT IN (SELECT airline_code FROM airlines)
+"""
+
+
+def flights_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows the ingest rejects, each with the code columns that are unknown to the dimensions."""
+    checked = validate_codes(_flights(spark, data_dir).select(*FLIGHT_COLUMNS), _airports(spark, data_dir), _airlines(spark, data_dir))
+    return checked.where(F.col("reason").isNotNull())
+
+
 FLIGHTS_UPSERT_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY flight_id
