@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,9 +145,13 @@ def pagerank_rounds(
     if not wanted:
         return {}
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    verts = cut_lineage((nodes if nodes is not None else vertices(edges)).select("node").repartition(parts, "node"))
+    verts = (nodes if nodes is not None else vertices(edges)).select("node").repartition(parts, "node")
+    verts = verts.persist(StorageLevel.MEMORY_AND_DISK)
     n = verts.count()
-    links = cut_lineage(_link_shares(edges).repartition(parts, "src"))
+    # Persisted, not checkpointed: a cached relation keeps its hash partitioning on ``src``,
+    # so each round shuffles only the score vector, never the links.  Its lineage is one
+    # scan and two aggregations, cheap to recompute if an executor is lost.
+    links = _link_shares(edges).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     teleport = (1.0 - damping) / n if n else 0.0
 
     ranks = verts.select("node", F.lit(1.0 / n if n else 0.0).alias("score"))
@@ -167,6 +172,8 @@ def pagerank_rounds(
             ranks = cut_lineage(ranks)
         if step in wanted:
             out[step] = ranks
+    links.unpersist()
+    verts.unpersist()
     return out
 
 
