@@ -15,6 +15,7 @@ from collections.abc import Iterable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tabgraph.operators.relational import top_n_per_group
 from tabgraph.session import cut_lineage
@@ -182,6 +183,26 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, node
     return pagerank_rounds(edges, [iterations], damping=damping, nodes=nodes)[iterations]
 
 
+def pagerank_deltas(edges: DataFrame, rounds: int = 50, damping: float = 0.85, nodes: DataFrame | None = None) -> DataFrame:
+    """How much PageRank scores move in each round: ``(round, total_change, max_change)``.
+
+    ``total_change`` sums ``|r_round(v) - r_(round-1)(v)|`` over all nodes and
+    ``max_change`` is the largest single move, for rounds ``1..rounds`` of one
+    run.  It shows when the scores have settled, so a round count can be
+    chosen from the data.  Every round's scores are kept (checkpointed), stacked
+    with their round number and compared with a per-node ``lag``: one shuffle
+    by node, each window partition holding ``rounds + 1`` rows, then a partial
+    aggregate per round.
+    """
+    snaps = pagerank_rounds(edges, range(rounds + 1), damping=damping, nodes=nodes)
+    stacked = snaps[0].withColumn("round", F.lit(0))
+    for r in range(1, rounds + 1):
+        stacked = stacked.unionByName(snaps[r].withColumn("round", F.lit(r)))
+    before = Window.partitionBy("node").orderBy("round")
+    moves = stacked.select("round", F.abs(F.col("score") - F.lag("score").over(before)).alias("_d")).where(F.col("round") > 0)
+    return moves.groupBy("round").agg(F.sum("_d").alias("total_change"), F.max("_d").alias("max_change"))
+
+
 def top_ranked(scores: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest scores, positions 1..k, ties by node ascending."""
     top = scores.orderBy(F.col("score").desc(), F.col("node").asc()).limit(k)
@@ -233,6 +254,13 @@ def hop_distances(edges: DataFrame, sources: DataFrame | None = None, max_hops:
     return reached
 
 
+def undirected(edges: DataFrame) -> DataFrame:
+    """Each edge row in both directions, for searches that ignore edge direction."""
+    return edges.select(
+        F.inline(F.array(F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    )
+
+
 def path_metrics(distances: DataFrame) -> DataFrame:
     """Diameter, mean shortest-path length and pair count over reachable pairs of distinct nodes."""
     pairs = distances.where(F.col("hops") > 0)

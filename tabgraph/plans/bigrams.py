@@ -73,3 +73,52 @@ def year_series(bigrams: DataFrame) -> DataFrame:
 def bigram_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bigram's yearly occurrence series and its total."""
     return year_series(read_table(spark, data_dir, "bigrams"))
+
+
+# Part-of-speech marks in tokens: a whole token such as ``_NOUN_``, or a ``_TAG`` suffix on a word.
+STANDALONE_TAG = r"^_([A-Z]+)_$"
+SUFFIX_TAG = r"^.+_([A-Z]+)$"
+
+BIGRAM_TAG_TOTALS_SQL = r"""
+WITH t AS (SELECT bigram, occurrences, unnest(string_split(bigram, ' ')) AS token FROM bigrams),
+     k AS (SELECT bigram, occurrences,
+                  CASE WHEN regexp_matches(token, '^_([A-Z]+)_$') THEN regexp_extract(token, '^_([A-Z]+)_$', 1)
+                       WHEN regexp_matches(token, '^.+_([A-Z]+)$') THEN regexp_extract(token, '^.+_([A-Z]+)$', 1) END AS tag,
+                  CASE WHEN regexp_matches(token, '^_([A-Z]+)_$') THEN 'standalone'
+                       WHEN regexp_matches(token, '^.+_([A-Z]+)$') THEN 'suffix' END AS kind
+           FROM t)
+SELECT tag, kind, sum(occurrences) AS occurrences, count(*) AS n_tokens, count(DISTINCT bigram) AS n_bigrams
+FROM k WHERE tag IS NOT NULL GROUP BY tag, kind
+"""
+
+
+def tag_totals(bigrams: DataFrame) -> DataFrame:
+    """Occurrences per part-of-speech tag found in bigram tokens.
+
+    Each token of each row is checked: a whole-token tag counts as
+    ``standalone``, a word with a tag suffix as ``suffix``.  Per (tag, kind):
+    the occurrence sum (null counts skipped), the number of tagged tokens and
+    of distinct bigrams.  The few tags form few groups; partial aggregation
+    absorbs very frequent bigrams before the shuffle.
+    """
+    tokens = bigrams.select("bigram", "occurrences", F.explode(F.split("bigram", " ")).alias("token"))
+    tagged = tokens.select(
+        "bigram",
+        "occurrences",
+        F.when(F.col("token").rlike(STANDALONE_TAG), F.regexp_extract("token", STANDALONE_TAG, 1))
+        .when(F.col("token").rlike(SUFFIX_TAG), F.regexp_extract("token", SUFFIX_TAG, 1))
+        .alias("tag"),
+        F.when(F.col("token").rlike(STANDALONE_TAG), F.lit("standalone"))
+        .when(F.col("token").rlike(SUFFIX_TAG), F.lit("suffix"))
+        .alias("kind"),
+    ).where(F.col("tag").isNotNull())
+    return tagged.groupBy("tag", "kind").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.count(F.lit(1)).alias("n_tokens"),
+        F.count_distinct("bigram").alias("n_bigrams"),
+    )
+
+
+def bigram_tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrence totals per part-of-speech tag in the tagged part of the bigram corpus."""
+    return tag_totals(read_table(spark, data_dir, "bigrams"))

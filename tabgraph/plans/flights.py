@@ -284,14 +284,17 @@ def ingest_flights(
     # Both outputs come from the checked rows; keep them so the feed is read once.
     checked = validate_codes(raw, airports, airlines).persist(StorageLevel.MEMORY_AND_DISK)
     checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
-    clean = checked.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS).distinct()
-    (
-        clean.withColumn("departure_date", F.to_date("scheduled_departure"))
-        .repartition("departure_date")
-        .write.mode("errorifexists")
-        .partitionBy("departure_date")
-        .parquet(clean_path)
+    # Range-partitioned on (date, flight): a busy day spreads over several tasks instead of one,
+    # each task writes few date folders, and exact copies meet in one task, so the
+    # de-duplication needs no second shuffle.
+    clean = (
+        checked.where(F.col("reason").isNull())
+        .select(*FLIGHT_COLUMNS)
+        .withColumn("departure_date", F.to_date("scheduled_departure"))
+        .repartitionByRange("departure_date", "flight_id")
+        .distinct()
     )
+    clean.write.mode("errorifexists").partitionBy("departure_date").parquet(clean_path)
     checked.unpersist()
     return spark.read.schema(FLIGHT_SCHEMA).parquet(clean_path).select(*FLIGHT_COLUMNS)
 

@@ -159,8 +159,8 @@ def node_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- PageRank -----------------------------------------------------------------------------------
 
 
-def _pagerank_sql(rounds: int) -> str:
-    """Unrolled PageRank over the ``edges`` view, dead-end rank lost."""
+def _pagerank_ctes(rounds: int) -> list[str]:
+    """Unrolled PageRank over the ``edges`` view as CTEs ``r0 .. r<rounds>``, dead-end rank lost."""
     ctes = [
         f"v AS ({GRAPH_VERTICES_SQL})",
         "n AS (SELECT count(*)::DOUBLE AS n FROM v)",
@@ -173,7 +173,12 @@ def _pagerank_sql(rounds: int) -> str:
             f"FROM v LEFT JOIN (SELECT e.dst AS node, sum(r.score / od.d) AS s FROM edges e "
             f"JOIN r{i - 1} r ON r.node = e.src JOIN od ON od.src = e.src GROUP BY e.dst) c ON c.node = v.node)"
         )
-    return "WITH " + ",\n".join(ctes) + f"\nSELECT node, score FROM r{rounds}"
+    return ctes
+
+
+def _pagerank_sql(rounds: int) -> str:
+    """Unrolled PageRank over the ``edges`` view, dead-end rank lost."""
+    return "WITH " + ",\n".join(_pagerank_ctes(rounds)) + f"\nSELECT node, score FROM r{rounds}"
 
 
 PAGERANK_SCORES_SQL = _pagerank_sql(10)
@@ -184,6 +189,23 @@ def pagerank_scores(spark: SparkSession, data_dir: str, rounds: int = 10) -> Dat
     return G.pagerank(_edges(spark, data_dir), iterations=rounds)
 
 
+def _pagerank_round_deltas_sql(rounds: int) -> str:
+    moves = "\nUNION ALL\n".join(
+        f"SELECT {i}::INT AS round, sum(abs(b.score - a.score)) AS total_change, max(abs(b.score - a.score)) AS max_change "
+        f"FROM r{i - 1} a JOIN r{i} b USING (node)"
+        for i in range(1, rounds + 1)
+    )
+    return "WITH " + ",\n".join(_pagerank_ctes(rounds)) + "\n" + moves
+
+
+PAGERANK_ROUND_DELTAS_SQL = _pagerank_round_deltas_sql(50)
+
+
+def pagerank_round_deltas(spark: SparkSession, data_dir: str, rounds: int = 50) -> DataFrame:
+    """Total and largest score change in each of 50 PageRank rounds, to pick a round count from data."""
+    return G.pagerank_deltas(_edges(spark, data_dir), rounds=rounds)
+
+
 PAGERANK_TOP_NODES_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM (SELECT {r}::INT AS rounds, (row_number() OVER (ORDER BY score DESC, node))::INT AS position, "
     f"node, score FROM ({_pagerank_sql(r)})) WHERE position <= 10"
@@ -284,6 +306,16 @@ def ego_network_metrics(spark: SparkSession, data_dir: str, root: int = EGO_ROOT
     )
 
 
+def undirected_path_metrics(spark: SparkSession, data_dir: str, root: int = EGO_ROOT, n: int = EGO_CAP) -> DataFrame:
+    """Diameter and mean shortest-path length of the collected ego network with edge direction ignored.
+
+    The directed figures count only pairs joined by a directed path; ignoring direction
+    measures how closely the neighbourhood hangs together as a whole.
+    """
+    ego = cut_lineage(G.ego_network(_edges(spark, data_dir), root, n))
+    return G.path_metrics(G.hop_distances(G.undirected(ego)))
+
+
 HOP_DISTANCES_FROM_HUBS_SQL = """
 WITH RECURSIVE l AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
      v AS (SELECT src AS node FROM edges UNION SELECT dst FROM edges),

@@ -55,8 +55,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to reliable storage and return a DataFrame reading it back.
 
     Reliable checkpoints survive the loss of executors, unlike local checkpoints.
-    The physical partitioning of ``df`` is kept, so a later join on the same key
-    does not shuffle it again.
+    The read-back relation does not record how ``df`` was partitioned, so a
+    table that must stay co-partitioned across iterations (the PageRank link
+    table) is persisted instead, and its short lineage is the recovery path.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

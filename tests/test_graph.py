@@ -113,3 +113,37 @@ def test_all_pairs_matches_brute_force(spark, small_dir):
     got = G.path_metrics(G.hop_distances(e)).first()
     assert (got["diameter"], got["n_pairs"]) == want[:2]
     assert got["average_path_length"] == pytest.approx(want[2])
+
+
+def test_undirected_paths_match_brute_force(spark, small_dir):
+    e = spark.read.parquet(f"{small_dir}/edges.parquet").select("src", "dst")
+    rows = [tuple(r) for r in e.collect()]
+    want = _brute_paths(rows + [(d, s) for s, d in rows])
+    got = G.path_metrics(G.hop_distances(G.undirected(e))).first()
+    assert (got["diameter"], got["n_pairs"]) == want[:2]
+    assert got["average_path_length"] == pytest.approx(want[2])
+
+
+def _brute_pagerank(edges, rounds, d=0.85):
+    nodes = sorted({n for e in edges for n in e})
+    out = {}
+    for s, _ in edges:
+        out[s] = out.get(s, 0) + 1
+    r = {v: 1 / len(nodes) for v in nodes}
+    history = [r]
+    for _ in range(rounds):
+        nxt = {v: (1 - d) / len(nodes) for v in nodes}
+        for s, t in edges:
+            nxt[t] += d * r[s] / out[s]
+        r = nxt
+        history.append(r)
+    return history
+
+
+def test_pagerank_deltas_match_brute_force(tiny):
+    history = _brute_pagerank([(s, t) for s, t, _ in TINY], 6)
+    got = {r["round"]: (r["total_change"], r["max_change"]) for r in G.pagerank_deltas(tiny, 6).collect()}
+    assert sorted(got) == list(range(1, 7))
+    for k in range(1, 7):
+        moves = [abs(history[k][v] - history[k - 1][v]) for v in history[k]]
+        assert got[k][0] == pytest.approx(sum(moves)) and got[k][1] == pytest.approx(max(moves))
