@@ -220,13 +220,15 @@ def hop_distances(edges: DataFrame, sources: DataFrame | None = None, max_hops:
     self-loops do not change distances.
 
     The search is level-synchronous: the frontier joins the distinct links on
-    ``src``, and pairs already reached are removed with an anti-join against
-    the earlier levels.  Each level is checkpointed; the loop stops when a
-    level is empty.
+    ``src`` (kept partitioned by ``src``), and pairs already reached are
+    removed with an anti-join against the earlier levels.  Each level is
+    checkpointed; the loop stops when a level is empty.
     """
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = cut_lineage(
+    # Persisted so it keeps its partitioning on ``src``: each level shuffles only the frontier.
+    links = (
         edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().repartition(parts, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     if sources is None:
         starts = vertices(edges)
@@ -251,6 +253,7 @@ def hop_distances(edges: DataFrame, sources: DataFrame | None = None, max_hops:
         # Earlier levels are already stored; the union only re-reads them.
         reached = reached.unionByName(fresh)
         level = fresh
+    links.unpersist()
     return reached
 
 

@@ -361,3 +361,38 @@ def flights_bucketed_layout(spark: SparkSession, data_dir: str, buckets: int | N
         _flights(spark, data_dir).select(*FLIGHT_COLUMNS), name, "origin_airport", n, scratch_path(spark, name)
     )
     return stored.select(*FLIGHT_COLUMNS)
+
+
+FLIGHTS_CURRENT_BY_DAY_SQL = """
+SELECT * EXCLUDE (rn), CAST(scheduled_departure AS DATE) AS departure_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY flight_id
+         ORDER BY ingested_at DESC, departure_delay DESC NULLS LAST, arrival_delay DESC NULLS LAST) AS rn
+  FROM flights) WHERE rn = 1
+"""
+
+
+def write_current_by_day(feed: DataFrame, out_path: str) -> DataFrame:
+    """Store the newest version of every flight, partitioned by scheduled departure date.
+
+    Reports that filter on ``departure_date`` read only the matching folders,
+    and a corrected flight is counted once.  The newest version per flight is a
+    partial ``max_by`` aggregate; the write is range-partitioned on
+    ``(departure_date, flight_id)`` so a busy day spreads over several tasks.
+    Returns the table as stored.
+    """
+    spark = feed.sparkSession
+    current = R.newest_per_key(feed.select(*FLIGHT_COLUMNS), "flight_id", FLIGHT_VERSION)
+    (
+        current.withColumn("departure_date", F.to_date("scheduled_departure"))
+        .repartitionByRange("departure_date", "flight_id")
+        .write.mode("errorifexists")
+        .partitionBy("departure_date")
+        .parquet(out_path)
+    )
+    schema = T.StructType(FLIGHT_SCHEMA.fields + [T.StructField("departure_date", T.DateType())])
+    return spark.read.schema(schema).parquet(out_path).select(*FLIGHT_COLUMNS, "departure_date")
+
+
+def flights_current_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-state flight table (newest version per flight), stored by departure date."""
+    return write_current_by_day(_flights(spark, data_dir), scratch_path(spark, "flights-current-by-day"))

@@ -18,7 +18,7 @@ REPORTS = [
     (flights, "arrival_delay_share"), (flights, "flights_enriched"), (flights, "airport_delay_extent"),
     (flights, "airport_airline_delay_matrix"), (flights, "airport_latitude_pairs"), (flights, "farthest_airport_pairs"),
     (flights, "airport_pair_count"), (flights, "flights_ingest"), (flights, "flights_upsert"),
-    (flights, "flights_bucketed_layout"),
+    (flights, "flights_bucketed_layout"), (flights, "flights_current_by_day"),
     (movies, "movie_postings"), (movies, "movie_prefix_matches"), (movies, "movie_prefix_count"), (movies, "movie_near_search"),
     (bigrams, "bigram_year_series"), (bigrams, "bigram_ratio_top"), (bigrams, "bigram_tag_totals"),
     (parcels, "zoning_value_remap"), (parcels, "transaction_date_long_format"), (parcels, "blank_zoning_date_format"),
