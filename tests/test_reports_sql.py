@@ -1,4 +1,4 @@
-"""Every report that has a reference SQL statement matches it on the smallest sample tables."""
+"""Every report that states its result as a SQL statement matches it on the smallest sample tables."""
 
 from __future__ import annotations
 
