@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabgraph.operators.relational import top_n_per_group
+from tabgraph.operators.relational import ordered_positions, top_n_per_group
 from tabgraph.session import cut_lineage
 
 
@@ -257,6 +257,66 @@ def hop_distances(edges: DataFrame, sources: DataFrame | None = None, max_hops:
     return reached
 
 
+WORD = 64
+
+
+def all_pairs_path_metrics(edges: DataFrame) -> DataFrame:
+    """Exact diameter, mean shortest-path length and pair count over all reachable ordered pairs.
+
+    A multi-source breadth-first search over bit sets: sources get dense
+    numbers, and each 64 of them share one ``long`` word per node, so the state
+    is one row per (source block, node) instead of one per (source, node).
+    Each level joins the frontier words to the links (kept partitioned by
+    ``src``), ORs them per target with a partial ``bit_or`` aggregate (a hub
+    target is combined map-side), and clears bits already seen.  A level's
+    pair count is the number of new bits.  The state is still quadratic in the
+    node count by definition, 64 times smaller than listing pairs.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = (
+        edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().repartition(parts, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    numbered = ordered_positions(vertices(edges), [F.col("node").asc()], name="_i")
+    seen = cut_lineage(
+        numbered.select(
+            (F.col("_i") / WORD).cast("long").alias("block"),
+            "node",
+            F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(_i % {WORD} AS INT))").alias("bits"),
+        ).repartition(parts, "block", "node")
+    )
+    frontier = seen
+    levels: list[DataFrame] = []
+    hops = 0
+    while True:
+        hops += 1
+        reach = (
+            frontier.join(links, frontier["node"] == links["src"])
+            .groupBy("block", F.col("dst").alias("node"))
+            .agg(F.bit_or("bits").alias("reach"))
+        )
+        fresh = cut_lineage(
+            reach.join(seen, ["block", "node"], "left")
+            .select("block", "node", (F.col("reach").bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0).cast("long"))))).alias("bits"))
+            .where(F.col("bits") != 0)
+        )
+        if fresh.isEmpty():
+            break
+        levels.append(fresh.agg(F.lit(hops).alias("hops"), F.sum(F.bit_count("bits")).cast("long").alias("pairs")))
+        seen = cut_lineage(seen.unionByName(fresh).groupBy("block", "node").agg(F.bit_or("bits").alias("bits")))
+        frontier = fresh
+    links.unpersist()
+    empty = edges.sparkSession.createDataFrame([], "hops int, pairs long")
+    per_level = empty
+    for level in levels:
+        per_level = per_level.unionByName(level)
+    return per_level.agg(
+        F.coalesce(F.max("hops"), F.lit(0)).cast("int").alias("diameter"),
+        (F.sum(F.col("hops") * F.col("pairs")) / F.sum("pairs")).alias("average_path_length"),
+        F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("n_pairs"),
+    )
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Each edge row in both directions, for searches that ignore edge direction."""
     return edges.select(

@@ -351,14 +351,14 @@ def diameter_lower_bound(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Longest directed shortest path over all reachable pairs (all-pairs search)."""
-    m = G.path_metrics(G.hop_distances(_edges(spark, data_dir)))
+    """Longest directed shortest path over all reachable pairs (bit-parallel all-pairs search)."""
+    m = G.all_pairs_path_metrics(_edges(spark, data_dir))
     return m.select("diameter", "n_pairs")
 
 
 def average_path_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean directed shortest-path length over all reachable pairs (all-pairs search)."""
-    m = G.path_metrics(G.hop_distances(_edges(spark, data_dir)))
+    """Mean directed shortest-path length over all reachable pairs (bit-parallel all-pairs search)."""
+    m = G.all_pairs_path_metrics(_edges(spark, data_dir))
     return m.select("average_path_length", "n_pairs")
 
 

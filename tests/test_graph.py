@@ -147,3 +147,29 @@ def test_pagerank_deltas_match_brute_force(tiny):
     for k in range(1, 7):
         moves = [abs(history[k][v] - history[k - 1][v]) for v in history[k]]
         assert got[k][0] == pytest.approx(sum(moves)) and got[k][1] == pytest.approx(max(moves))
+
+
+@pytest.mark.parametrize("both_ways", [False, True])
+def test_bit_parallel_all_pairs_matches_brute_force(spark, small_dir, both_ways):
+    e = spark.read.parquet(f"{small_dir}/edges.parquet").select("src", "dst")
+    rows = [tuple(r) for r in e.collect()]
+    if both_ways:
+        e, rows = G.undirected(e), rows + [(d, s) for s, d in rows]
+    want = _brute_paths(rows)
+    got = G.all_pairs_path_metrics(e).first()
+    assert (got["diameter"], got["n_pairs"]) == want[:2]
+    assert got["average_path_length"] == pytest.approx(want[2])
+
+
+def test_bit_parallel_all_pairs_crosses_word_boundaries(spark):
+    # A made-up chain of 150 nodes spans three 64-bit source blocks; a self-loop and a repeat are ignored.
+    chain = [(i, i + 1) for i in range(149)] + [(5, 5), (0, 1)]
+    got = G.all_pairs_path_metrics(spark.createDataFrame(chain, "src long, dst long")).first()
+    want = _brute_paths(chain)
+    assert (got["diameter"], got["n_pairs"]) == want[:2] == (149, 150 * 149 // 2)
+    assert got["average_path_length"] == pytest.approx(want[2])
+
+
+def test_bit_parallel_all_pairs_without_pairs(spark):
+    got = G.all_pairs_path_metrics(spark.createDataFrame([(1, 1)], "src long, dst long")).first()
+    assert (got["diameter"], got["average_path_length"], got["n_pairs"]) == (0, None, 0)
