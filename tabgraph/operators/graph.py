@@ -362,7 +362,7 @@ def ego_network(edges: DataFrame, root, n: int = 20) -> DataFrame:
 
 def ego_metrics(ego_edges: DataFrame) -> DataFrame:
     """Size, mean degree and directed path metrics of a collected edge set."""
-    return _one_row_zip(average_degree(ego_edges), path_metrics(hop_distances(ego_edges)))
+    return _one_row_zip(average_degree(ego_edges), all_pairs_path_metrics(ego_edges))
 
 
 def _one_row_zip(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -313,7 +313,7 @@ def undirected_path_metrics(spark: SparkSession, data_dir: str, root: int = EGO_
     measures how closely the neighbourhood hangs together as a whole.
     """
     ego = cut_lineage(G.ego_network(_edges(spark, data_dir), root, n))
-    return G.path_metrics(G.hop_distances(G.undirected(ego)))
+    return G.all_pairs_path_metrics(G.undirected(ego))
 
 
 HOP_DISTANCES_FROM_HUBS_SQL = """
