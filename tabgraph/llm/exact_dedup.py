@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tabgraph.llm.texts import fresh_name
 from tabgraph.session import cut_lineage, read_table
 
-SHARD_DIGESTS = 200_000
+SHARD_DIGESTS = 5_000
 INDEX_SCHEMA = "shard long, levels binary, ranks binary, digests binary, keep_ids binary, copies binary"
 
 
