@@ -9,6 +9,7 @@ Recipes are ordered lists of ``DataFrame -> DataFrame`` steps replayed with
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,10 +87,16 @@ def read_decimal(c: str | Column) -> Column:
     return F.trim(col_of(c)).try_cast("decimal(38,10)")
 
 
+def _fine_decimal(c: str | Column) -> Column:
+    """Like :func:`read_decimal` with thirty decimals, for numbers of up to eight digits before the point."""
+    return F.trim(col_of(c)).try_cast("decimal(38,30)")
+
+
 def whole_number(c: str | Column) -> Column:
     """Text read as a decimal number, kept only when whole (``3.0`` gives 3)."""
-    d = read_decimal(c)
-    return F.when(d == F.floor(d), d.try_cast("int"))
+    fine, d = _fine_decimal(c), read_decimal(c)
+    whole = F.when(fine.isNotNull(), fine == F.floor(fine)).otherwise(d == F.floor(d))
+    return F.when(whole, d.try_cast("int"))
 
 
 def money_number(c: str | Column) -> Column:
@@ -99,7 +106,8 @@ def money_number(c: str | Column) -> Column:
 
 def flag_expr(c: str | Column, threshold: float) -> Column:
     """``number > threshold`` for numeric text; null when the cell is not a number."""
-    return read_decimal(c) > F.lit(threshold)
+    limit = F.lit(Decimal(str(threshold)))
+    return F.coalesce(_fine_decimal(c) > limit, read_decimal(c) > limit)
 
 
 def add_flag(df: DataFrame, col: str, name: str, threshold: float, index: int | None = None) -> DataFrame:

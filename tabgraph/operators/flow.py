@@ -45,37 +45,29 @@ def throughput(nodes: DataFrame, links: DataFrame, group: Sequence[str]) -> Data
     return out.select(*group, "node_id", inflow.alias("inflow"), outflow.alias("outflow"), F.greatest(inflow, outflow).alias("value"))
 
 
-def layers(nodes: DataFrame, links: DataFrame, group: Sequence[str], max_rounds: int | None = None) -> DataFrame:
+def layers(nodes: DataFrame, links: DataFrame, group: Sequence[str]) -> DataFrame:
     """Layer of each node: the longest path (in links) from a node with no incoming link,
     with every node that has no outgoing link moved to the last layer of its group.
 
-    Steps are relaxed round by round (``step(v) = max(step(u) + 1)`` over links
-    ``u -> v``) until nothing changes.  In a group without cycles that takes at
-    most as many rounds as the group has nodes; a group still changing after
-    that holds a cycle, which is an error.
+    Each round places the nodes whose incoming links all come from placed ones
+    and drops the links that leave them.  There are as many rounds as layers.  A
+    round that frees no link has come to a cycle, which is an error.
     """
     keys = [*group, "node_id"]
-    edges = links.select(*group, "source_id", "target_id").distinct()
-    limit = max_rounds
-    if limit is None:
-        limit = int(nodes.groupBy(*group).count().agg(F.max("count")).first()[0] or 0) + 1
-    steps = cut_lineage(nodes.select(*keys, F.lit(0).alias("step")))
-    for _ in range(limit + 1):
-        pushed = (
-            edges.join(steps.withColumnRenamed("node_id", "source_id"), [*group, "source_id"])
-            .groupBy(*group, F.col("target_id").alias("node_id"))
-            .agg((F.max("step") + 1).alias("_pushed"))
-        )
-        updated = steps.join(pushed, keys, "left").select(
-            *keys, F.greatest("step", F.coalesce("_pushed", F.lit(0))).alias("step"), (F.col("_pushed") > F.col("step")).alias("_moved")
-        )
-        updated = cut_lineage(updated)
-        if updated.where(F.col("_moved")).isEmpty():
-            steps = updated.drop("_moved")
-            break
-        steps = updated.drop("_moved")
-    else:
-        raise ValueError("flow graph has a cycle: layers did not settle")
+    edges = cut_lineage(links.select(*group, "source_id", "target_id").distinct())
+    waiting = edges.select(*group, F.col("target_id").alias("node_id")).distinct()
+    steps = nodes.select(*keys).join(waiting, keys, "left_anti").withColumn("step", F.lit(0))
+    left, count, step = edges, edges.count(), 0
+    while count:
+        blocked = waiting.withColumnRenamed("node_id", "source_id")
+        left = cut_lineage(left.join(blocked, [*group, "source_id"], "left_semi"))
+        before, count, step = count, left.count(), step + 1
+        if count == before:
+            raise ValueError("flow graph has a cycle: layers did not settle")
+        still = left.select(*group, F.col("target_id").alias("node_id")).distinct()
+        steps = steps.unionByName(waiting.join(still, keys, "left_anti").withColumn("step", F.lit(step)))
+        waiting = still
+    steps = cut_lineage(steps)
     last = steps.groupBy(*group).agg(F.max("step").alias("_last"))
     sources = edges.select(*group, F.col("source_id").alias("node_id")).distinct().withColumn("_has_out", F.lit(True))
     placed = steps.join(last, list(group)).join(sources, keys, "left")

@@ -183,6 +183,27 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, node
     return pagerank_rounds(edges, [iterations], damping=damping, nodes=nodes)[iterations]
 
 
+def pagerank_settled(edges: DataFrame, tolerance: float, damping: float = 0.85) -> DataFrame:
+    """``(node, score, rounds)`` after the first round whose total score change is below ``tolerance``.
+
+    A node's old score travels with its new contributions, so the change needs no join of its own.
+    """
+    links = cut_lineage(_link_shares(edges))
+    ranks = cut_lineage(vertices(edges).select("node"))
+    n, rounds, change = ranks.count(), 0, float("inf")
+    ranks = ranks.withColumn("score", F.lit(1.0 / max(n, 1)))
+    while n and change >= tolerance:
+        moved = links.join(ranks.withColumnRenamed("node", "src"), "src")
+        moved = moved.select(F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("c"), F.lit(0.0).alias("old"))
+        kept = ranks.select("node", F.lit(0.0).alias("c"), F.col("score").alias("old"))
+        sums = moved.unionByName(kept).groupBy("node").agg(F.sum("c").alias("c"), F.sum("old").alias("old"))
+        score = F.lit((1 - damping) / n) + F.lit(damping) * F.col("c")
+        scored = cut_lineage(sums.select("node", score.alias("score"), F.abs(score - F.col("old")).alias("change")))
+        change, rounds = scored.agg(F.sum("change")).first()[0], rounds + 1
+        ranks = scored.select("node", "score")
+    return ranks.withColumn("rounds", F.lit(rounds))
+
+
 def pagerank_deltas(edges: DataFrame, rounds: int = 50, damping: float = 0.85, nodes: DataFrame | None = None) -> DataFrame:
     """How much PageRank scores move in each round: ``(round, total_change, max_change)``.
 

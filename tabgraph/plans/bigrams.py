@@ -76,16 +76,16 @@ def bigram_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Part-of-speech marks in tokens: a whole token such as ``_NOUN_``, or a ``_TAG`` suffix on a word.
-STANDALONE_TAG = r"^_([A-Z]+)_$"
-SUFFIX_TAG = r"^.+_([A-Z]+)$"
+STANDALONE_TAG = r"^_(NOUN|VERB|ADJ|ADV|PRON|DET|ADP|NUM|CONJ|PRT|X)_$"
+SUFFIX_TAG = r"^.+_(NOUN|VERB|ADJ|ADV|PRON|DET|ADP|NUM|CONJ|PRT|X)$"
 
 BIGRAM_TAG_TOTALS_SQL = r"""
 WITH t AS (SELECT bigram, occurrences, unnest(string_split(bigram, ' ')) AS token FROM bigrams),
      k AS (SELECT bigram, occurrences,
-                  CASE WHEN regexp_matches(token, '^_([A-Z]+)_$') THEN regexp_extract(token, '^_([A-Z]+)_$', 1)
-                       WHEN regexp_matches(token, '^.+_([A-Z]+)$') THEN regexp_extract(token, '^.+_([A-Z]+)$', 1) END AS tag,
-                  CASE WHEN regexp_matches(token, '^_([A-Z]+)_$') THEN 'standalone'
-                       WHEN regexp_matches(token, '^.+_([A-Z]+)$') THEN 'suffix' END AS kind
+                  CASE WHEN regexp_matches(token, '^_(NOUN|VERB|ADJ|ADV|PRON|DET|ADP|NUM|CONJ|PRT|X)_$') THEN regexp_extract(token, '^_(NOUN|VERB|ADJ|ADV|PRON|DET|ADP|NUM|CONJ|PRT|X)_$', 1)
+                       WHEN regexp_matches(token, '^.+_(NOUN|VERB|ADJ|ADV|PRON|DET|ADP|NUM|CONJ|PRT|X)$') THEN regexp_extract(token, '^.+_(NOUN|VERB|ADJ|ADV|PRON|DET|ADP|NUM|CONJ|PRT|X)$', 1) END AS tag,
+                  CASE WHEN regexp_matches(token, '^_(NOUN|VERB|ADJ|ADV|PRON|DET|ADP|NUM|CONJ|PRT|X)_$') THEN 'standalone'
+                       WHEN regexp_matches(token, '^.+_(NOUN|VERB|ADJ|ADV|PRON|DET|ADP|NUM|CONJ|PRT|X)$') THEN 'suffix' END AS kind
            FROM t)
 SELECT tag, kind, sum(occurrences) AS occurrences, count(*) AS n_tokens, count(DISTINCT bigram) AS n_bigrams
 FROM k WHERE tag IS NOT NULL GROUP BY tag, kind

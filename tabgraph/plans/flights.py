@@ -346,7 +346,7 @@ def current_flights(spark: SparkSession, path: str) -> CurrentTable:
 def flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole feed into a new current-state table and read it back."""
     table = current_flights(spark, scratch_path(spark, "flights-current"))
-    table.upsert(_flights(spark, data_dir).select(*FLIGHT_COLUMNS), batch_id=0)
+    table.upsert(_flights(spark, data_dir).select(*FLIGHT_COLUMNS))
     return table.read()
 
 
@@ -396,3 +396,31 @@ def write_current_by_day(feed: DataFrame, out_path: str) -> DataFrame:
 def flights_current_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-state flight table (newest version per flight), stored by departure date."""
     return write_current_by_day(_flights(spark, data_dir), scratch_path(spark, "flights-current-by-day"))
+
+
+AIRPORT_DAILY_DELAY_SERIES_SQL = """
+SELECT origin_airport, CAST(scheduled_departure AS DATE) AS departure_date, count(*) AS n_flights, avg(arrival_delay) AS avg_arrival_delay
+FROM (SELECT *, row_number() OVER (PARTITION BY flight_id
+             ORDER BY ingested_at DESC, departure_delay DESC NULLS LAST, arrival_delay DESC NULLS LAST) AS rn FROM flights)
+WHERE rn = 1 GROUP BY ALL
+"""
+
+
+def daily_delays(by_day: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Flights and mean arrival delay per origin airport and date, from flights stored by departure date.
+
+    With ``first`` or ``last`` only the folders of those dates are read.
+    """
+    day = F.col("departure_date")
+    if first is not None:
+        by_day = by_day.where(day >= F.lit(first).cast("date"))
+    if last is not None:
+        by_day = by_day.where(day <= F.lit(last).cast("date"))
+    return by_day.groupBy("origin_airport", "departure_date").agg(
+        F.count(F.lit(1)).alias("n_flights"), F.avg("arrival_delay").alias("avg_arrival_delay")
+    )
+
+
+def airport_daily_delay_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time series behind the delay charts, over the current version of every flight."""
+    return daily_delays(flights_current_by_day(spark, data_dir))

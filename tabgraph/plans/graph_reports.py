@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 from tabgraph.functions.scalars import classify_bands
 from tabgraph.operators import graph as G
+from tabgraph.operators.components import connected_components
 from tabgraph.operators.relational import ordered_positions
 from tabgraph.session import cut_lineage, read_table, scratch_path
-from tabgraph.sources.delimited import EDGE_SCHEMA, read_edges, write_delimited
+from tabgraph.sources.delimited import read_edges, read_glob, write_delimited
 from tabgraph.sources.packed import read_packed
 
 # Hub ids used as breadth-first seeds by the hop-distance reports.
@@ -364,12 +365,9 @@ def average_path_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- file-based jobs ----------------------------------------------------------------------------
 
-NODE_VALUE_SCHEMA = T.StructType([T.StructField("node", T.LongType()), T.StructField("value", T.LongType())])
-
-
 def _write_and_read(spark: SparkSession, df: DataFrame, out_path: str, schema: T.StructType) -> DataFrame:
     write_delimited(df, out_path)
-    return read_edges(spark, out_path, schema=schema)
+    return read_glob(spark, out_path, schema)
 
 
 def min_inbound_weight_job(spark: SparkSession, edge_files: str, out_path: str) -> DataFrame:
@@ -398,7 +396,7 @@ EDGES_TSV_ROUNDTRIP_SQL = "SELECT src, dst, weight FROM edges"
 
 def edges_tsv_read(spark: SparkSession, edge_files: str) -> DataFrame:
     """Read exported edge lines back under ``src bigint, dst bigint, weight int``."""
-    return read_edges(spark, edge_files, schema=EDGE_SCHEMA)
+    return read_edges(spark, edge_files)
 
 
 PACKED_EDGES_INGEST_SQL = "SELECT src, dst FROM edges"
@@ -407,3 +405,17 @@ PACKED_EDGES_INGEST_SQL = "SELECT src, dst FROM edges"
 def packed_edges_read(spark: SparkSession, packed_files: str) -> DataFrame:
     """Read 16-byte little-endian ``src, dst`` records in parallel."""
     return read_packed(spark, packed_files, [("src", "int64"), ("dst", "int64")])
+
+
+def connected_groups(spark: SparkSession, data_dir: str, min_weight: int = 5) -> DataFrame:
+    """The group of each node when only edges of at least ``min_weight`` hold nodes together."""
+    edges = _edges(spark, data_dir)
+    found = connected_components(edges.where(F.col("weight") >= min_weight), "src", "dst")
+    groups = cut_lineage(G.vertices(edges).join(found, "node", "left").select("node", F.coalesce("component", "node").alias("group_id")))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("node", "group_id", "group_size")
+
+
+def pagerank_until_settled(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
+    """PageRank scores once a round changes them by less than ``tolerance`` in total, with the rounds used."""
+    return G.pagerank_settled(_edges(spark, data_dir), tolerance)

@@ -282,3 +282,29 @@ FROM s, k
 def season_axis_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evenly spaced positions on [0, 200] for the ordered seasons."""
     return R.evenly_spaced(_results(spark, data_dir), "season", *SEASON_AXIS)
+
+
+SEASON_STANDINGS_SQL = """
+WITH r AS (SELECT DISTINCT series_id, season, round FROM race_results),
+     d AS (SELECT series_id, season, driver, min(round) AS first FROM race_results GROUP BY ALL),
+     t AS (SELECT series_id, season, r.round, driver,
+                  (SELECT coalesce(sum(points), 0.0) FROM race_results p WHERE p.series_id = r.series_id AND p.season = r.season
+                   AND p.driver = d.driver AND p.round <= r.round) AS total_points
+           FROM r JOIN d USING (series_id, season) WHERE d.first <= r.round)
+SELECT *, rank() OVER (PARTITION BY series_id, season, round ORDER BY round(total_points, 6) DESC)::INT AS position FROM t
+"""
+
+
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Championship table after every round: each driver's points so far and position."""
+    results = _results(spark, data_dir)
+    scored = results.groupBy(*GROUP, "driver", "round").agg(F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"))
+    rounds = results.select(*GROUP, "round").distinct()
+    first = results.groupBy(*GROUP, "driver").agg(F.min("round").alias("first"))
+    listed = rounds.join(first, GROUP).where(F.col("first") <= F.col("round")).drop("first")
+    so_far = Window.partitionBy(*GROUP, "driver").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    totals = listed.join(scored, [*GROUP, "driver", "round"], "left").select(
+        *GROUP, "round", "driver", F.sum(F.coalesce("points", F.lit(0.0))).over(so_far).alias("total_points")
+    )
+    table = Window.partitionBy(*GROUP, "round").orderBy(F.round("total_points", 6).desc())
+    return totals.withColumn("position", F.rank().over(table))

@@ -2,21 +2,18 @@
 
 The table lives in one folder on shared storage:
 
-* ``batches/batch=<id>/attempt=<uuid>/`` holds the rows of one applied batch;
-* ``_commits/batch=<id>/`` is written after the batch data and names the
-  attempt that counts.
-
-An upsert appends its batch and then commits it, so its cost grows with the
-batch, not with the table.  Reading merges every committed batch with one
-aggregation that keeps, per key, the row greatest by the version columns
-(``max_by`` reduces on the map side, so a key updated very often is no
-hot spot).  The merge is associative, commutative and idempotent, so the
-result does not depend on batch order or on a batch being applied twice.
-
-A batch id that is already committed is skipped, so re-running a micro-batch
-after a failure (as Structured Streaming does on restart) changes nothing.
-An attempt that died before its commit is never read.  :meth:`compact`
-folds all committed batches into one new batch to keep reads short.
+* ``parts/<name>/`` holds the rows of one upsert, one row per key;
+* ``_commits/<name>/`` is written after the part and makes it count.
+
+Every attempt has a name of its own, so a stop at any point leaves at most a
+part without a commit, which is never read and never in the way of a restart.
+Reading merges the committed parts and keeps, per key, the row greatest by the
+version columns (``max_by`` reduces on the map side, so a key updated very
+often is no hot spot).  The merge does not depend on order, and applying rows
+twice changes nothing, so a replayed or restarted feed needs no bookkeeping.
+
+Once ``MAX_PARTS`` parts are live, an upsert folds them into one.  The fold's
+commit lists the parts it covers, so rows that arrive meanwhile still count.
 """
 
 from __future__ import annotations
@@ -24,19 +21,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabgraph.operators.relational import newest_per_key
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch", T.LongType()),
-        T.StructField("attempt", T.StringType()),
-        T.StructField("folds_upto", T.LongType()),
-    ]
-)
+MAX_PARTS = 20
+COMMIT_SCHEMA = "name string, covers array<string>"
 
 
 class CurrentTable:
@@ -49,47 +42,42 @@ class CurrentTable:
         self.key = key
         self.version = list(version)
 
-    def _commits(self) -> DataFrame:
+    def live_parts(self) -> list[str]:
+        """Names of the committed parts that no fold covers; few, as upserts fold them."""
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits/*")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+            commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/_commits/*")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return []
             raise
+        covered = commits.select(F.explode("covers").alias("name"))
+        return sorted(r["name"] for r in commits.select("name").join(covered, "name", "left_anti").distinct().collect())
+
+    def _store(self, rows: DataFrame, covers: Sequence[str] = ()) -> None:
+        name = uuid.uuid4().hex
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        newest_per_key(typed, self.key, self.version).write.parquet(f"{self.path}/parts/{name}")
+        commit = self.spark.createDataFrame([(name, list(covers))], COMMIT_SCHEMA)
+        commit.coalesce(1).write.json(f"{self.path}/_commits/{name}")
+
+    def _merged(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/parts/{p}" for p in parts])
+        return newest_per_key(stored, self.key, self.version)
 
-    def committed(self) -> dict[int, tuple[str, int | None]]:
-        """Committed batch ids with their attempt folder and, for a fold, the last batch it covers."""
-        return {r["batch"]: (r["attempt"], r["folds_upto"]) for r in self._commits().collect()}
-
-    def upsert(self, rows: DataFrame, batch_id: int, folds_upto: int | None = None) -> bool:
-        """Apply ``rows`` as batch ``batch_id``; returns False when it was already applied."""
-        if batch_id in self.committed():
-            return False
-        attempt = uuid.uuid4().hex
-        target = f"{self.path}/batches/batch={batch_id}/attempt={attempt}"
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
-            "errorifexists"
-        ).parquet(target)
-        marker = self.spark.createDataFrame([(int(batch_id), attempt, folds_upto)], _COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/batch={batch_id}")
-        return True
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge ``rows`` into the table."""
+        self._store(rows)
+        if len(self.live_parts()) > MAX_PARTS:
+            self.compact()
 
     def read(self) -> DataFrame:
         """The current table: one row per key, the newest version of it."""
-        commits = self.committed()
-        if not commits:
-            return self.spark.createDataFrame([], self.schema)
-        folds = [b for b, (_, upto) in commits.items() if upto is not None]
-        base = max(folds) if folds else None
-        covered = commits[base][1] if base is not None else -1
-        live = {b: a for b, (a, _) in commits.items() if b == base or b > covered}
-        paths = [f"{self.path}/batches/batch={b}/attempt={a}" for b, a in sorted(live.items())]
-        stored = self.spark.read.schema(self.schema).parquet(*paths)
-        return newest_per_key(stored, self.key, self.version)
+        return self._merged(self.live_parts())
 
     def compact(self) -> None:
-        """Fold all committed batches into one new batch so later reads scan fewer files."""
-        commits = self.committed()
-        if len(commits) > 1:
-            last = max(commits)
-            self.upsert(self.read(), last + 1, folds_upto=last)
+        """Fold the live parts into one, so that old versions are no longer read."""
+        parts = self.live_parts()
+        if len(parts) > 1:
+            self._store(self._merged(parts), covers=parts)

@@ -7,9 +7,8 @@ arrived and stops, which is how scheduled incremental jobs run; a
 ``processingTime`` trigger turns either into a continuously running job.
 
 * The flight job upserts every micro-batch into a :class:`CurrentTable`
-  keyed by ``flight_id``.  Upserts are keyed by the micro-batch id and skip a
-  batch that is already committed, so a batch replayed after a failure is
-  applied once.  No watermark is used: a late row is never dropped, and the
+  keyed by ``flight_id``.  Applying rows twice changes nothing there, so a batch
+  replayed after a failure, or by a new checkpoint, is harmless.  No watermark is used: a late row is never dropped, and the
   newest-version merge makes arrival order irrelevant.
 * The cleaning job applies the row-local recipe and appends to a Parquet
   folder through the file sink, whose commit log makes output exactly-once.
@@ -55,7 +54,7 @@ def upsert_flights_stream(
     feed = _source(spark, feed_folder, FLIGHT_SCHEMA, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        table.upsert(batch)
 
     query = (
         feed.writeStream.foreachBatch(apply)

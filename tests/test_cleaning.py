@@ -48,3 +48,9 @@ def test_recipe_runs_on_a_stream_shape(spark):
     df = spark.createDataFrame([("lar1*",)], "z string")
     steps = [C.remap_step("z", [("lar1*", "LAR1*")]), C.strip_suffix_step("z")]
     assert C.apply_recipe(df, steps).select(F.col("z")).first()[0] == "LAR1"
+
+
+def test_long_fractions_are_not_rounded(spark):
+    df = spark.createDataFrame([("3.00000000001",), ("3.0",), ("2.99999999999999",), ("123456789012.5",), ("x",)], "n string")
+    rows = df.select(C.flag_expr("n", 3), C.whole_number("n")).collect()
+    assert [tuple(r) for r in rows] == [(True, None), (False, 3), (False, None), (True, None), (None, None)]

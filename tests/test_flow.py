@@ -29,6 +29,13 @@ def test_layers_reject_cycles(spark):
         FL.layers(nodes, links, G).collect()
 
 
+def test_a_small_cycle_among_many_nodes_is_found_early(spark):
+    chain = [(f"n{i}", f"m{i}", 1) for i in range(60)]
+    _, nodes, links = graph(spark, [*chain, ("a", "b", 1), ("b", "a", 1)])
+    with pytest.raises(ValueError):
+        FL.layers(nodes, links, G).collect()
+
+
 def test_throughput_and_offsets(spark):
     ids, nodes, links = graph(spark, [("a", "b", 3), ("a", "c", 2), ("b", "c", 1), ("a", "c", 2)])
     tp = {r["node_id"]: (r["inflow"], r["outflow"], r["value"]) for r in FL.throughput(nodes, links, G).collect()}

@@ -18,7 +18,7 @@ REPORTS = [
     (flights, "arrival_delay_share"), (flights, "flights_enriched"), (flights, "airport_delay_extent"),
     (flights, "airport_airline_delay_matrix"), (flights, "airport_latitude_pairs"), (flights, "farthest_airport_pairs"),
     (flights, "airport_pair_count"), (flights, "flights_ingest"), (flights, "flights_upsert"),
-    (flights, "flights_bucketed_layout"), (flights, "flights_current_by_day"),
+    (flights, "flights_bucketed_layout"), (flights, "flights_current_by_day"), (flights, "airport_daily_delay_series"),
     (movies, "movie_postings"), (movies, "movie_prefix_matches"), (movies, "movie_prefix_count"), (movies, "movie_near_search"),
     (bigrams, "bigram_year_series"), (bigrams, "bigram_ratio_top"), (bigrams, "bigram_tag_totals"),
     (parcels, "zoning_value_remap"), (parcels, "transaction_date_long_format"), (parcels, "blank_zoning_date_format"),
@@ -30,7 +30,7 @@ REPORTS = [
     (charts, "state_choropleth"),
     (races, "race_flow_nodes"), (races, "race_flow_links"), (races, "flow_throughput"), (races, "flow_layers"),
     (races, "flow_layer_totals"), (races, "flow_link_offsets"), (races, "driver_color_codes"), (races, "points_heatmap"),
-    (races, "heatmap_bin_legend"), (races, "season_axis_positions"),
+    (races, "heatmap_bin_legend"), (races, "season_axis_positions"), (races, "season_standings"),
     (applications, "label_entropy"), (applications, "information_gain"), (applications, "best_split"),
     (applications, "bootstrap_samples"),
 ]

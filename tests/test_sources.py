@@ -58,17 +58,44 @@ def test_json_array(spark, scratch):
     assert sorted(tuple(r) for r in read_json(spark, scratch, schema).collect()) == [(1, 2.5), (2, None)]
 
 
+def test_edge_lines_without_weight_and_broken_ones(spark, scratch):
+    folder = _local(scratch)
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.tsv"), "w") as f:
+        f.write("1\t2\n\n3\t4\t5\n")
+    assert sorted(tuple(r) for r in read_edges(spark, scratch).collect()) == [(1, 2, None), (3, 4, 5)]
+    for line in ("5", "5\tx", "1\t2\t3\t4"):
+        with open(os.path.join(folder, "b.tsv"), "w") as f:
+            f.write(line + "\n")
+        with pytest.raises(Exception, match="not an edge line"):
+            read_edges(spark, scratch).select("src").collect()
+
+
+VERSIONED = T.StructType([T.StructField("id", T.LongType()), T.StructField("at", T.IntegerType()), T.StructField("v", T.StringType())])
+
+
 def test_current_table_is_idempotent_and_order_free(spark, scratch):
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("at", T.IntegerType()), T.StructField("v", T.StringType())])
-    table = CurrentTable(spark, scratch, schema, "id", ["at"])
-    newer = spark.createDataFrame([(1, 5, "new"), (2, 1, "only")], schema)
-    older = spark.createDataFrame([(1, 3, "old")], schema)
-    assert table.upsert(newer, 0)
-    assert table.upsert(older, 1)
-    assert not table.upsert(older, 1)
+    table = CurrentTable(spark, scratch, VERSIONED, "id", ["at"])
+    assert table.read().count() == 0
+    newer = spark.createDataFrame([(1, 5, "new"), (2, 1, "only"), (1, 4, "mid")], VERSIONED)
+    older = spark.createDataFrame([(1, 3, "old")], VERSIONED)
+    for rows in (newer, older, older):
+        table.upsert(rows)
     want = [(1, 5, "new"), (2, 1, "only")]
     assert sorted(tuple(r) for r in table.read().collect()) == want
     table.compact()
-    assert sorted(tuple(r) for r in table.read().collect()) == want
-    table.upsert(spark.createDataFrame([(2, 2, "later")], schema), 9)
+    assert len(table.live_parts()) == 1 and sorted(tuple(r) for r in table.read().collect()) == want
+    table.upsert(spark.createDataFrame([(2, 2, "later")], VERSIONED))
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 5, "new"), (2, 2, "later")]
+
+
+def test_current_table_survives_a_stop_and_folds_itself(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tabgraph.sources.current_table.MAX_PARTS", 2)
+    # what a stop during the commit leaves: a part without rows that count, and a half-written commit
+    os.makedirs(os.path.join(_local(scratch), "_commits", "stopped", "_temporary", "0"))
+    os.makedirs(os.path.join(_local(scratch), "parts", "stopped"))
+    for at in range(4):
+        again = CurrentTable(spark, scratch, VERSIONED, "id", ["at"])
+        again.upsert(spark.createDataFrame([(at % 2, at, "x")], VERSIONED))
+    assert sorted(tuple(r) for r in again.read().collect()) == [(0, 2, "x"), (1, 3, "x")]
+    assert len(again.live_parts()) <= 2
