@@ -128,6 +128,7 @@ def pagerank_rounds(
     damping: float = 0.85,
     nodes: DataFrame | None = None,
     checkpoint_every: int = 5,
+    links_per_group: int = 100_000,
 ) -> dict[int, DataFrame]:
     """PageRank scores after each of the given round counts, from one run.
 
@@ -137,42 +138,49 @@ def pagerank_rounds(
     may sum to less than one.  ``nodes`` defaults to the vertices of ``edges``;
     ``N`` is its size.
 
-    The link table is partitioned by ``src`` once and kept; each round joins
-    the scores to it and sums contributions per target with partial
-    aggregation.  Scores are checkpointed every ``checkpoint_every`` rounds and
+    The link table is partitioned once and kept; each round joins the scores to
+    it and sums contributions per target with partial aggregation.  The links
+    of a source are cut into groups of about ``links_per_group``, and its score
+    is sent to each of them, so a hub's links spread over many tasks.  Scores are checkpointed every ``checkpoint_every`` rounds and
     at every requested round count, so the plan stays bounded.
     """
     wanted = sorted(set(int(r) for r in rounds))
     if not wanted:
         return {}
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    verts = (nodes if nodes is not None else vertices(edges)).select("node").repartition(parts, "node")
+    shares = _link_shares(edges)
+    groups = shares.groupBy(F.col("src").alias("node")).agg((F.floor(F.count(F.lit(1)) / links_per_group) + 1).alias("groups"))
+    verts = (nodes if nodes is not None else vertices(edges)).select("node").join(groups, "node", "left")
+    verts = verts.select("node", F.coalesce("groups", F.lit(1)).alias("groups")).repartition(parts, "node")
     verts = verts.persist(StorageLevel.MEMORY_AND_DISK)
     n = verts.count()
-    # Persisted, not checkpointed: a cached relation keeps its hash partitioning on ``src``,
+    # Persisted, not checkpointed: a cached relation keeps its hash partitioning,
     # so each round shuffles only the score vector, never the links.  Its lineage is one
     # scan and two aggregations, cheap to recompute if an executor is lost.
-    links = _link_shares(edges).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    links = shares.join(groups.withColumnRenamed("node", "src"), "src")
+    links = links.select("src", F.pmod(F.xxhash64("dst"), "groups").alias("group"), "dst", "share")
+    links = links.repartition(parts, "src", "group").persist(StorageLevel.MEMORY_AND_DISK)
     teleport = (1.0 - damping) / n if n else 0.0
 
-    ranks = verts.select("node", F.lit(1.0 / n if n else 0.0).alias("score"))
+    ranks = verts.select("node", F.lit(1.0 / n if n else 0.0).alias("score"), "groups")
     out: dict[int, DataFrame] = {}
     if 0 in wanted:
-        out[0] = ranks
+        out[0] = ranks.select("node", "score")
     for step in range(1, wanted[-1] + 1):
-        contrib = links.join(ranks.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("c")
+        sent = ranks.select(F.col("node").alias("src"), "score", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"))
+        contrib = links.join(sent, ["src", "group"]).select(
+            F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("c"), F.lit(0).cast("long").alias("groups")
         )
-        base = verts.select("node", F.lit(0.0).alias("c"))
-        summed = contrib.unionByName(base).groupBy("node").agg(F.sum("c").alias("c"))
+        base = verts.select("node", F.lit(0.0).alias("c"), "groups")
+        summed = contrib.unionByName(base).groupBy("node").agg(F.sum("c").alias("c"), F.max("groups").alias("groups"))
         # Targets outside ``nodes`` (only possible when nodes are given) are dropped.
         if nodes is not None:
             summed = summed.join(verts, "node", "left_semi")
-        ranks = summed.select("node", (F.lit(teleport) + F.lit(damping) * F.col("c")).alias("score"))
+        ranks = summed.select("node", (F.lit(teleport) + F.lit(damping) * F.col("c")).alias("score"), "groups")
         if step in wanted or step % checkpoint_every == 0:
             ranks = cut_lineage(ranks)
         if step in wanted:
-            out[step] = ranks
+            out[step] = ranks.select("node", "score")
     links.unpersist()
     verts.unpersist()
     return out

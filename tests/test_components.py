@@ -1,7 +1,7 @@
 """Connected components, groups of nodes and settled PageRank."""
 
 from tabgraph.operators.components import connected_components
-from tabgraph.operators.graph import pagerank, pagerank_settled
+from tabgraph.operators.graph import pagerank, pagerank_rounds, pagerank_settled
 
 
 def test_chains_stars_and_loops(spark):
@@ -16,3 +16,10 @@ def test_settled_scores_hardly_move(spark):
     rounds = rows[1]["rounds"]
     again = {r["node"]: r["score"] for r in pagerank(edges, rounds + 1).collect()}
     assert 1 < rounds <= 90 and sum(abs(again[n] - rows[n]["score"]) for n in again) < 1e-6
+
+
+def test_a_hub_split_into_groups_keeps_all_scores(spark):
+    edges = [(0, i) for i in range(1, 200)] + [(i, (i * 7) % 200) for i in range(1, 200)]
+    df = spark.createDataFrame([(a, b, 1) for a, b in edges], "src long, dst long, weight int")
+    whole, split = ({r["node"]: r["score"] for r in pagerank_rounds(df, [6], links_per_group=n)[6].collect()} for n in (10**6, 10))
+    assert whole.keys() == split.keys() and all(abs(whole[n] - split[n]) < 1e-12 for n in whole)
