@@ -86,6 +86,18 @@ def test_trie_predictions_add_up_to_one():
         assert np.isclose((10 ** trie.logs(after)).sum(), 1)
 
 
+def test_texts_teach_the_model_their_own_words():
+    texts, model = [[0, 1, 0, 0, 2, 1], [], [1, 1]], np.array([0.2, 0.1, 1e-9])
+    words, ends = lm_scoring.adapted_logs(np.concatenate(texts).astype(np.int32), np.array([6, 0, 2]), np.log10(model)[[0, 1, 0, 0, 2, 1, 1, 1]])
+    want, want_ends = [], []
+    for text in texts:
+        for i, word in enumerate(text):
+            kinds = len(set(text[:i]))
+            want.append((text[:i].count(word) + kinds * model[word]) / (i + kinds) if i else model[word])
+        want_ends.append(len(set(text)) / (len(text) + len(set(text))) if text else 1)
+    assert np.allclose(10**words, want) and np.allclose(10**ends, want_ends)
+
+
 def test_scores_follow_word_counts(spark):
     rows = [(1, "b a A"), (2, None), (3, "zzz"), (3, "zzz"), (None, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
