@@ -47,12 +47,17 @@ RECORD_SCHEMA = "page_id long, url string, record_type string, payload_bytes lon
 
 
 def capture_key(page_id: Column, url: Column) -> Column:
-    """The reversed-host key of a page, with its id behind it to tell captures of one URL apart."""
+    """The reversed-host key of a page, with its id behind it to tell captures of one URL apart.
+
+    White space in the URL is percent-encoded, as tabs and line breaks part the lines of the index.
+    """
     rest = F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^.*?://", "")
     host = F.lower(F.regexp_extract(rest, r"^[^/?#]*", 0))
     reversed_host = F.array_join(F.reverse(F.split(host, r"\.")), ",")
-    path = F.regexp_replace(F.regexp_replace(rest, r"^[^/?#]*", ""), r"\s", "+")
-    return F.concat(reversed_host, F.lit(")"), path, F.lit(" "), F.lpad(F.coalesce(page_id.cast("string"), F.lit("")), 20, "0"))
+    place = F.concat(reversed_host, F.lit(")"), F.regexp_replace(rest, r"^[^/?#]*", ""))
+    for blank in " \t\n\v\f\r":
+        place = F.replace(place, F.lit(blank), F.lit(f"%{ord(blank):02X}"))
+    return F.concat(place, F.lit(" "), F.lpad(F.coalesce(page_id.cast("string"), F.lit("")), 20, "0"))
 
 
 def digest(payload: bytes) -> str:

@@ -21,6 +21,17 @@ def test_archived_pages_come_back_through_the_index(spark, monkeypatch):
     assert warc.look_up(spark.createDataFrame([("com,zzz)/",)], "key string"), index, folder).count() == 0
 
 
+def test_white_space_in_a_url_keeps_index_lines_whole(spark):
+    # invented URLs with tabs and line breaks
+    urls = ["http://www.d.com\n", "http://w\tw.d.com/a b", "http://a.d.com/\r\n\tx", "http://\v\f.com", *(f"http://h{i}.com/" for i in range(40))]
+    pages = spark.createDataFrame([(i, url, f"page {i}") for i, url in enumerate(urls)], PAGES)
+    folder, stored = scratch_path(spark, "warc"), scratch_path(spark, "index")
+    warc.build_index(warc.write_archives(pages, folder)).write.parquet(stored)
+    keys = pages.select(warc.capture_key(pages["page_id"], pages["url"]).alias("key"))
+    found = warc.look_up(keys, spark.read.parquet(stored), folder).collect()
+    assert sorted((r["page_id"], bytes(r["payload"]).decode()) for r in found) == [(i, f"page {i}") for i in range(len(urls))]
+
+
 def test_rules_then_trust_decide(spark):
     # invented pages: hub links to a blocked host, friend is linked from a trusted one
     rows = [
