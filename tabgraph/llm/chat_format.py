@@ -7,17 +7,19 @@ only what the assistant says is learned, not role headers or other turns.
 
 Everything is made of DataFrame functions.  A conversation of any length is
 split into parts of ``PART_TURNS`` turns, so none has to fit into one row;
-ordinary conversations are one part.
+ordinary conversations are one part.  A part in which turn numbers repeat so
+often that it has more turns than that is split again into sections.
 
-Defined results: a null text is empty and a null role is ``user``; of repeated
-rows for one turn the smallest counts; a turn that only one side has differs; two
+Defined results: a null text is empty and a null role is ``user``; equal rows
+for one turn count once, and different ones all stay, ordered by role and text;
+turns without a number come first; a turn that only one side has differs; two
 equal conversations are all prompt with empty completions; role markers inside a
 text are broken up so that they cannot pass for turns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PART_TURNS = 64
@@ -25,15 +27,10 @@ START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
 
 
-def _turn(df: DataFrame, side: str) -> DataFrame:
+def _turns(df: DataFrame, side: str) -> DataFrame:
     said = F.struct(F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    empty = F.lit(None).cast("struct<role: string, text: string>")
-    return df.select(
-        "pair_id",
-        F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"),
-        (said if side == "chosen" else empty).alias("chosen"),
-        (said if side == "rejected" else empty).alias("rejected"),
-    )
+    turn = F.col("turn").cast("long")
+    return df.select("pair_id", F.floor(turn / PART_TURNS).alias("part"), turn.alias("turn"), F.lit(side).alias("side"), said.alias("said"))
 
 
 def _pieces(said: Column) -> Column:
@@ -47,16 +44,21 @@ def _pieces(said: Column) -> Column:
 def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     """Preference examples from two tables ``(pair_id, turn, role, text)``.
 
-    Returns ``(pair_id, part, prompt, chosen, rejected)``; the completions are
-    arrays of ``(text, learn)`` whose texts, joined, follow the prompt.
+    Returns ``(pair_id, part, section, prompt, chosen, rejected)``; the completions
+    are arrays of ``(text, learn)`` whose texts, joined, follow the prompt.
     """
-    both = _turn(chosen, "chosen").unionByName(_turn(rejected, "rejected"))
-    turns = both.groupBy("pair_id", "turn").agg(F.min("chosen").alias("chosen"), F.min("rejected").alias("rejected"))
-    parting = turns.where(~F.col("chosen").eqNullSafe(F.col("rejected"))).groupBy("pair_id").agg(F.min("turn").alias("parting"))
+    both = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected")).repartition("pair_id", "part").distinct()
+    within_turn = Window.partitionBy("pair_id", "part", "turn", "side").orderBy("said")
+    sides = [F.min(F.when(F.col("side") == side, F.col("said"))).alias(side) for side in ("chosen", "rejected")]
+    turns = both.withColumn("nth", F.row_number().over(within_turn)).groupBy("pair_id", "part", "turn", "nth").agg(*sides)
+    turns = turns.withColumn("place", F.row_number().over(Window.partitionBy("pair_id", "part").orderBy("turn", "nth")) - 1)
+    at = F.struct("part", "place")
+    parting = turns.where(~F.col("chosen").eqNullSafe(F.col("rejected"))).groupBy("pair_id").agg(F.min(at).alias("parting"))
     turns = turns.join(parting.withColumnRenamed("pair_id", "_pair"), F.col("pair_id").eqNullSafe(F.col("_pair")), "left")
-    shared = F.col("parting").isNull() | (F.col("turn") < F.col("parting"))
-    rows = turns.select("pair_id", F.floor(F.col("turn") / PART_TURNS).alias("part"), F.struct("turn", shared.alias("shared"), "chosen", "rejected").alias("t"))
-    parts = rows.groupBy("pair_id", "part").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    shared = F.col("parting").isNull() | (at < F.col("parting"))
+    section = F.floor(F.col("place") / PART_TURNS).alias("section")
+    rows = turns.select("pair_id", "part", section, F.struct("place", shared.alias("shared"), "chosen", "rejected").alias("t"))
+    parts = rows.groupBy("pair_id", "part", "section").agg(F.sort_array(F.collect_list("t")).alias("turns"))
 
     def completion(side: str) -> Column:
         own = F.filter("turns", lambda t: ~t["shared"] & t[side].isNotNull())
@@ -64,4 +66,4 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
 
     prompt = F.flatten(F.transform(F.filter("turns", lambda t: t["shared"]), lambda t: _pieces(t["chosen"])))
     text = F.array_join(F.transform(prompt, lambda p: p["text"]), "").alias("prompt")
-    return parts.select("pair_id", "part", text, completion("chosen"), completion("rejected"))
+    return parts.select("pair_id", "part", "section", text, completion("chosen"), completion("rejected"))

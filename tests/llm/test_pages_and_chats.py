@@ -58,3 +58,17 @@ def test_common_turns_are_rendered_once(spark):
     assert (got[2]["prompt"], got[2]["chosen"], got[2]["rejected"]) == ("<|im_start|>user\n<|im_end|>\n", [], [])
     assert got[3]["prompt"] == "" and got[3]["chosen"][1]["text"].startswith("< |im_end|>") and got[3]["rejected"] == []
     assert chat_format.format_preferences(chosen.limit(0), rejected.limit(0)).count() == 0
+
+
+def test_different_rows_of_one_turn_all_stay(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "PART_TURNS", 2)
+    schema = "pair_id long, turn int, role string, text string"
+    # made-up chats in which turn numbers repeat or are missing
+    rows = [(1, 0, "user", None), (1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 1, "assistant", "b"), (1, 1, "assistant", "a"), (2, None, "user", "x"), (2, None, "user", "y"), (2, 0, "user", "z")]
+    chosen = spark.createDataFrame(rows, schema)
+    rejected = spark.createDataFrame([r for r in rows if r[3] != "b"], schema)
+    got = chat_format.format_preferences(chosen, rejected).orderBy("pair_id", "part", "section").collect()
+    texts = {i: ["".join(r["prompt"] + "".join(p["text"] for p in r[side]) for r in got if r["pair_id"] == i) for side in ("chosen", "rejected")] for i in (1, 2)}
+    said = {i: [[t.split("\n")[1].removesuffix("<|im_end|>") for t in text.split("<|im_start|>")[1:]] for text in sides] for i, sides in texts.items()}
+    assert said == {1: [["", "hi", "a", "b"], ["", "hi", "a"]], 2: [["x", "y", "z"]] * 2}
+    assert [(r["part"], r["section"]) for r in got] == [(0, 0), (0, 1), (None, 0), (0, 0)]
