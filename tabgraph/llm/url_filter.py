@@ -3,10 +3,14 @@
 Rules allow or block a host with all its subdomains, and the longest fitting
 rule decides.  Other pages get the verdict of their host.  Hosts are linked
 where a page of one links to the other, and each host with its parent domain.
-Personalised PageRank carries trust along the links from hosts whose pages the
-rules allow, and distrust against them from hosts whose pages they block: who
-links to blocked hosts is suspect, and who is linked from trusted ones is not.
-A host is blocked when its distrust exceeds its trust by ``threshold``.
+Trust goes along the links from hosts whose pages the rules allow, and distrust
+against them from hosts whose pages they block: who links to blocked hosts is
+suspect, and who is linked from trusted ones is not.  A host's distrust is the
+damped chance that its links to other hosts lead to a blocked page, its trust
+the chance that the links to it come from an allowed one.  So neither fades
+because a blocked host has many other links, or a host many links to itself, and
+a rule for a small part of a host doesn't condemn the rest.  A host is blocked
+when its distrust exceeds its trust by ``threshold``.
 
 The graph has one weighted row per pair of hosts, made with partial sums, so a
 host with a third of all pages is no heavier than others.
@@ -58,40 +62,43 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """``(src, dst, n)``: links between hosts from ``pages(host, html)``, and between each host and its parent domain."""
+    """``(src, dst, n)``: links between different hosts from ``pages(host, html)``, and between each host and its parent domain."""
     targets = F.regexp_extract_all("html", F.lit(r"""(?i)\shref\s*=\s*["']?([^"'\s>]+)"""), 1)
     absolute = F.filter(targets, lambda x: x.rlike("^(?i:https?:)?//"))
     hosts = F.transform(absolute, lambda x: F.when(x.startswith("//"), F.concat(F.lit("http:"), x)).otherwise(x))
-    within = F.size(targets) - F.size(absolute)  # relative links stay on their host
     links = pages.select("host", F.explode(hosts).alias("url")).select(F.col("host").alias("src"), host_of(F.col("url")).alias("dst"), F.lit(1).alias("n"))
-    own = pages.select(F.col("host").alias("src"), F.col("host").alias("dst"), F.coalesce(within, F.lit(0)).alias("n")).where("n > 0")
-    counted = cut_lineage(links.unionByName(own).groupBy("src", "dst").agg(F.sum("n").alias("n")))
-    names = counted.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    counted = cut_lineage(links.groupBy("src", "dst").agg(F.sum("n").alias("n")))
+    names = counted.select(F.explode(F.array("src", "dst")).alias("src")).unionByName(pages.select(F.col("host").alias("src"))).distinct()
     parents = names.withColumn("dst", F.regexp_replace("src", r"^[^.]*\.", "")).where("src != dst AND dst LIKE '%.%'")
     both = parents.unionByName(parents.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).withColumn("n", F.lit(1))
-    return counted.unionByName(both).groupBy("src", "dst").agg(F.sum("n").alias("n")).where("src != '' AND dst != ''")
+    return counted.unionByName(both).groupBy("src", "dst").agg(F.sum("n").alias("n")).where("src != '' AND dst != '' AND src != dst")
 
 
 def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
-    """``(host, trust, distrust)`` by personalised PageRank from ``seeds(host, trusted, blocked)``.
+    """``(host, trust, distrust)`` as the links bring them from ``seeds(host, trusted, blocked)``.
 
-    Trust follows ``links``; distrust goes the other way.
+    Trust follows ``links``; distrust goes the other way.  The judged share of a
+    seed's pages passes on its verdict in full, the rest what its own links bring.
     """
     ways = links.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to"), "n").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to"), "n")
     )
-    sums = ways.groupBy("kind", "host").agg(F.sum("n").alias("total"))
-    ways = cut_lineage(ways.join(sums, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("total")).alias("share")))
+    sums = ways.groupBy("kind", "to").agg((F.sum("n") / damping).alias("total"))
+    open_part = seeds.select(F.col("host").alias("to"), (1 - F.col("trusted") - F.col("blocked")).alias("open"))
+    ways = ways.join(sums, ["kind", "to"]).join(open_part, "to", "left")
+    ways = cut_lineage(ways.select("kind", "host", "to", (F.col("n") / F.col("total")).alias("share"), F.coalesce("open", F.lit(1.0)).alias("open")))
     start = seeds.select("host", F.expr("stack(2, 'trust', trusted, 'distrust', blocked) AS (kind, score)")).where("score > 0")
     start = cut_lineage(start.select("kind", "host", F.col("score").cast("double").alias("score")))
+
+    def moved(scores: DataFrame, share: Column) -> DataFrame:
+        return scores.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * share).alias("score"))
+
     scores = start
-    for step in range(1, rounds + 1):
-        moved = scores.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        fresh = start.select("kind", "host", ((1 - damping) * F.col("score")).alias("score"))
-        scores = moved.unionByName(fresh).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+    for step in range(1, rounds):
+        scores = moved(scores, F.col("share") * F.col("open")).unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         if step % 4 == 0:
             scores = cut_lineage(scores)
-    return scores.groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")])
+    return moved(scores, F.col("share")).groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")])
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, threshold: float = THRESHOLD) -> DataFrame:

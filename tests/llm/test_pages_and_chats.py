@@ -38,7 +38,7 @@ def test_rules_then_trust_decide(spark):
         (1, "http://bad.net/a", None), (2, "http://x.Example.NET/en/a?b", None), (3, "no url", None), (4, None, "x"),
         (5, "http://hub.io/", '<a href="http://bad.net/a">b</a>'), (6, "http://good.org/fr/#a", '<a href="//friend.io/z">b</a>'), (7, "http://friend.io", None), (8, "http://notorg/fr/", None),
     ]
-    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(spark.createDataFrame(rows, PAGES), threshold=0.05).collect()}
+    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(spark.createDataFrame(rows, PAGES)).collect()}
     assert got == {
         1: ("bad.net", "/a", "net/", "block"), 2: ("x.example.net", "/en/a", "example.net/en/", "allow"), 3: ("", "", None, "allow"), 4: ("", "", None, "allow"),
         5: ("hub.io", "/", None, "block"), 6: ("good.org", "/fr/", "org/fr/", "allow"), 7: ("friend.io", "", None, "allow"), 8: ("notorg", "/fr/", None, "allow"),
@@ -46,6 +46,18 @@ def test_rules_then_trust_decide(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_links_to_a_blocked_host_outweigh_internal_ones(spark):
+    # invented pages: a.io links to the blocked b.net and each much to itself; of c.io's links one in ten leads there
+    own, bad = '<a href="/x">x</a>' * 60, '<a href="http://b.net/">b</a>'
+    other = "".join(f'<a href="http://o{i}.io/">o</a>' for i in range(9))
+    rows = [
+        (1, "http://a.io/", own + bad * 10), (2, "http://b.net/", own), (3, "http://c.io/", bad + other), (4, "http://d.io/", '<a href="http://d.io/">d</a>' * 60 + bad),
+        (5, "http://s.example.com/de/", None), (6, "http://s.example.com/fr/", None), (7, "http://s.example.com/en/", None),
+    ]
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "block", 6: "allow", 7: "allow"}
+
+
 def test_common_turns_are_rendered_once(spark):
     schema = "pair_id long, turn int, role string, text string"
     # made-up chats: pair 1 parts at turn 1, pair 2 has equal sides, pair 3 has no rejected side
