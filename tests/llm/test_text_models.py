@@ -86,6 +86,24 @@ def test_trie_predictions_add_up_to_one():
         assert np.isclose((10 ** trie.logs(after)).sum(), 1)
 
 
+def test_rare_sequences_stay_however_much_is_learnt(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "GROUP_SEQUENCES", 3)
+    words = [b"the", b"then", b"tha", b"rare"]
+    sequences, counts = np.unique(lm_scoring.sequences_of(words), return_counts=True)
+    counts[sequences != lm_scoring.sequences_of([b"rare"])[-1]] *= 10_000_000
+    new = np.setdiff1d(lm_scoring.sequences_of([b"thare", b"xe"]), sequences)
+    rows = [(int(s), int(n)) for s, n in zip([*sequences, *new], [*counts, *[0] * len(new)])]
+    got = {r["sequence"]: r["log"] for r in lm_scoring.sequence_logs(spark.createDataFrame(rows, "sequence long, n long")).collect()}
+    learnt = np.append(sequences, lm_scoring.STOP_SEQUENCE), np.append(counts, 1)
+    levels = []
+    for depth in range(lm_scoring.DEPTH + 1):
+        keys, at = np.unique(learnt[0] & (256 ** (depth + 1) - 1), return_inverse=True)
+        levels.append(lm_scoring.Level(keys, np.bincount(at, learnt[1]), levels[-1] if levels else None))
+    asked = np.array(sorted(got))
+    assert set(got) == {*learnt[0].tolist(), *new.tolist()} and np.allclose([got[s] for s in asked.tolist()], lm_scoring.ContextTrie(levels).logs(asked))
+    assert np.isclose(got[int(lm_scoring.sequences_of([b"rare"])[-1])], np.log10(1 / 2))
+
+
 def test_texts_teach_the_model_their_own_words():
     texts, model = [[0, 1, 0, 0, 2, 1], [], [1, 1]], np.array([0.2, 0.1, 1e-9])
     words, ends = lm_scoring.adapted_logs(np.concatenate(texts).astype(np.int32), np.array([6, 0, 2]), np.log10(model)[[0, 1, 0, 0, 2, 1, 1, 1]])
