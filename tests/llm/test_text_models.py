@@ -2,9 +2,14 @@
 
 import json
 import os
+import random
+import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabgraph.llm import bpe, decontaminate, language_id, lm_scoring, quality
@@ -116,14 +121,30 @@ def test_texts_teach_the_model_their_own_words():
     assert np.allclose(10**words, want) and np.allclose(10**ends, want_ends)
 
 
-def test_scores_follow_word_counts(spark):
-    rows = [(1, "b a A"), (2, None), (3, "zzz"), (3, "zzz"), (None, "a")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+def test_base_scores_equal_a_plain_count(spark):
+    random.seed(5)
+    texts = [" ".join(random.choices(["a", "B", "b", "é", "long-word", "x" * 300], k=random.randrange(9))) for _ in range(60)]
+    rows = [(i, t) for i, t in enumerate([*texts, None, "", "\t \n", "never\x0bSEEN a\u00a0b", *[f"only here {i}" for i in range(9)]])]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, word string")
+    got = {r["doc_id"]: r for r in lm_scoring.score_texts(docs, lm_scoring.is_held_out()).collect()}
+    tokens = {i: [w for w in re.split("[\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w] + ["<end>"] for i, t in rows}
+    held_out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in rows}
+    counts = Counter(w for i, own in tokens.items() if not held_out[i] for w in own)
+    assert len(got) == len(rows) and 0 < sum(held_out.values()) < len(rows)
+    for i, own in tokens.items():
+        want = held_out[i], len(own), sum(counts[w] > 0 for w in own), counts.total()
+        assert (got[i]["held_out"], got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == want
+        assert np.isclose(got[i]["base_score"], sum(np.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in own))
+        assert np.isfinite(got[i]["score"])
+
+
+def test_scores_of_odd_tables(spark):
+    docs = spark.createDataFrame([(1, "b a A"), (2, None), (3, "zzz"), (3, "zzz"), (None, "a")], "doc_id long, text string")
     got = {r["doc_id"]: r for r in lm_scoring.score_texts(docs, docs["doc_id"].eqNullSafe(3)).collect()}
-    total, kinds = 3 + 1 + 3, 3  # a, b and the end sign
-    assert (got[1]["n_tokens"], got[1]["n_known"], got[1]["train_tokens"]) == (4, 4, total)
-    assert np.isclose(got[1]["base_score"], np.log10([2, 4, 4, 4]).sum() - 4 * np.log10(total + kinds))
-    assert (got[3]["n_known"], got[2]["n_tokens"]) == (1, 1) and np.isfinite(got[3]["score"]) and got[3]["score"] < got[2]["score"]
+    assert (got[1]["n_tokens"], got[1]["n_known"], got[1]["train_tokens"], got[3]["n_known"]) == (4, 4, 7, 1)
+    assert got[3]["score"] < got[2]["score"]
+    nothing = lm_scoring.score_texts(docs, F.lit(True)).where("doc_id = 2").first()
+    assert nothing["base_score"] == 0 and nothing["train_tokens"] == 0
     assert lm_scoring.score_texts(docs.limit(0), docs["doc_id"] == 3).count() == 0
 
 
