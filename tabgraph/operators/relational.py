@@ -206,9 +206,15 @@ def nest_join(parent: DataFrame, child: DataFrame, key: str, fields: Sequence[st
 
 
 def stack_offsets(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Exclusive running sum of ``value`` within ``keys`` in ``order`` (0 for the first row)."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return df.withColumn(name, F.coalesce(F.sum(value).over(w), F.lit(0.0)))
+    """Exclusive running sum of ``value`` within ``keys`` in ``order`` (0 for the first row).
+
+    A null value counts as 0.  Rows are numbered once over the whole table, so a
+    key with very many rows is summed in blocks by many tasks.
+    """
+    own = df.withColumn("_own", F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
+    rows = cut_lineage(ordered_positions(own, [F.col(c) for c in (*keys, *order)], name="_at"))
+    sums = running_sums(rows, keys, "_at", ["_own"], rows.count())
+    return sums.withColumn(name, F.col("_own_cum") - F.col("_own")).select(*df.columns, name)
 
 
 def first_appearance_codes(
@@ -243,35 +249,22 @@ def evenly_spaced(df: DataFrame, col: str, r0: float = 0.0, r1: float = 1.0, nam
 
 
 def running_sums(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    values: Sequence[str],
-    suffix: str = "_cum",
-    buckets: int = 32,
+    df: DataFrame, keys: Sequence[str], position: str, values: Sequence[str], size: int, suffix: str = "_cum", block: int = 10_000
 ) -> DataFrame:
-    """Inclusive running sums of ``values`` within ``keys`` in ascending ``order``.
-
-    ``order`` must be unique within a key.  Each key's rows are cut into up to
-    ``buckets`` contiguous value ranges at approximate quantiles, so a key with
-    very many rows is spread over many window partitions.  The per-bucket
-    totals (a small table) give the offset that carries each sum across bucket
-    boundaries.  Bucketing is a deterministic function of the value, so the
-    plan needs no materialisation and stays lazy.
+    """Inclusive running sums of ``values`` within ``keys`` in ascending ``position``.
+
+    ``position`` holds whole numbers from 0 to below ``size``, each once per key.
+    Positions are cut into blocks, so no window has more than ``block`` rows, even
+    where one key has most of them.  The blocks' totals are summed up the same way.
     """
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = df.groupBy(*keys).agg(F.percentile_approx(order, fractions, 1000).alias("_cuts"))
-    bucketed = df.join(cuts, list(keys)).withColumn(
-        "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(order)))
-    ).drop("_cuts")
-    totals = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_bucket", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values]
-    )
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = bucketed.join(offsets, [*keys, "_bucket"])
-    return joined.select(
-        *df.columns,
-        *[(F.col(f"_o_{v}") + F.sum(v).over(inside)).alias(f"{v}{suffix}") for v in values],
-    )
+    if size <= block:
+        window = Window.partitionBy(*keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({f"{v}{suffix}": F.sum(v).over(window) for v in values})
+    part = f"{position}_block"
+    parts = df.withColumn(part, F.expr(f"`{position}` div {block}"))
+    window = Window.partitionBy(*keys, part).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    totals = parts.groupBy(*keys, part).agg(*[F.sum(v).alias(v) for v in values])
+    before = running_sums(totals, keys, part, values, -(-size // block), "_to", block)
+    before = before.select(*keys, part, *[(F.col(f"{v}_to") - F.col(v)).alias(f"_before_{v}") for v in values])
+    sums = parts.withColumns({f"{v}{suffix}": F.sum(v).over(window) for v in values}).join(before, [*keys, part])
+    return sums.select(*df.columns, *[(F.col(f"_before_{v}") + F.col(f"{v}{suffix}")).alias(f"{v}{suffix}") for v in values])

@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tabgraph.operators import relational as R
@@ -44,11 +46,12 @@ def test_ordered_positions_dense_and_ordered(spark):
     assert all((r["v"], r["pos"]) == (4998 - 7 * ((4998 - r["v"]) // 7), (4998 - r["v"]) // 7) for r in out)
 
 
-def test_running_sums_match_cumulative(spark):
+@pytest.mark.parametrize("block", [10_000, 7])
+def test_running_sums_match_cumulative(spark, block):
     rnd = random.Random(3)
-    rows = [(k, float(v), rnd.randint(0, 5)) for k in range(3) for v in rnd.sample(range(1000), 300)]
-    df = spark.createDataFrame(rows, "k int, v double, c int")
-    got = {(r["k"], r["v"]): r["c_cum"] for r in R.running_sums(df, ["k"], "v", ["c"]).collect()}
+    rows = [(k, v, rnd.randint(0, 5)) for k in range(3) for v in rnd.sample(range(1000), 300)]
+    df = spark.createDataFrame(rows, "k int, v long, c int")
+    got = {(r["k"], r["v"]): r["c_cum"] for r in R.running_sums(df, ["k"], "v", ["c"], 1000, block=block).collect()}
     for k in range(3):
         acc = 0
         for _, v, c in sorted(r for r in rows if r[0] == k):
