@@ -56,6 +56,29 @@ def remap_values(df: DataFrame, col: str, edits: Sequence[tuple[str, str]]) -> D
     return df.withColumn(col, remap_expr(col, edits))
 
 
+def spelling_key(c: str | Column) -> Column:
+    """What spellings of one code have in common.
+
+    Spaces, ASCII case and ``*``, ``-`` and ``&`` at the end do not count, and the
+    letter O is the digit 0.  A value of which nothing is left has no key.
+    """
+    folded = F.translate(F.replace(col_of(c), F.lit(" "), F.lit("")), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    return F.nullif(F.replace(F.rtrim(folded, F.lit("*-&")), F.lit("O"), F.lit("0")), F.lit(""))
+
+
+def spelling_edits(df: DataFrame, col: str, key: Column | None = None) -> DataFrame:
+    """Whole-cell edits ``(from_value, to_value, n_rows)`` that leave one spelling of each code.
+
+    Values with the same ``key`` (default :func:`spelling_key`) spell one code.  The
+    one with the most rows stays, on ties the first in binary order.  No value is
+    both replaced and a replacement, so the edits apply in any order.
+    """
+    values = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("from_value")).agg(F.count(F.lit(1)).alias("n_rows"))
+    keyed = values.withColumn("_key", spelling_key("from_value") if key is None else key).where(F.col("_key").isNotNull())
+    kept = keyed.groupBy("_key").agg(F.min_by("from_value", F.struct(-F.col("n_rows"), "from_value")).alias("to_value"))
+    return keyed.join(kept, "_key").where(F.col("from_value") != F.col("to_value")).select("from_value", "to_value", "n_rows")
+
+
 def parse_date(c: str | Column, formats: Sequence[str] = DATE_INPUT_FORMATS) -> Column:
     """The timestamp a cell spells in one of ``formats``, or null."""
     x = col_of(c)
@@ -93,10 +116,13 @@ def _fine_decimal(c: str | Column) -> Column:
 
 
 def whole_number(c: str | Column) -> Column:
-    """Text read as a decimal number, kept only when whole (``3.0`` gives 3)."""
-    fine, d = _fine_decimal(c), read_decimal(c)
-    whole = F.when(fine.isNotNull(), fine == F.floor(fine)).otherwise(d == F.floor(d))
-    return F.when(whole, d.try_cast("int"))
+    """Text read as a decimal number, kept only when whole (``3.0`` gives 3).
+
+    A fraction counts however long it is, also beyond the digits a decimal keeps.
+    """
+    d, text = read_decimal(c), col_of(c)
+    fraction = text.rlike(r"\.[0-9]*[1-9]") & ~text.rlike("[eE]")
+    return F.when((d == F.floor(d)) & ~fraction, d.try_cast("int"))
 
 
 def money_number(c: str | Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabgraph.operators.relational import ordered_positions, top_n_per_group
-from tabgraph.session import cut_lineage
+from tabgraph.session import cut_lineage, stored
 
 
 def _ends(edges: DataFrame, src_value, dst_value, name: str = "v") -> DataFrame:
@@ -111,6 +111,47 @@ def node_prominence(edges: DataFrame, label_out_degree: int = 2) -> DataFrame:
     )
 
 
+def with_node_values(links: DataFrame, end: str, other: str, values: DataFrame, large: DataFrame) -> DataFrame:
+    """``links`` with the columns of ``values`` for the node in column ``end``.
+
+    Links of the few nodes in ``large`` find their values there and are then dealt
+    by their ``other`` end, so no task gets all links of a hub.
+    """
+    names = [c for c in values.columns if c != "node"]
+    hubs = large.select(F.col("node").alias(end), F.struct(*names).alias("_hub"))
+    marked = links.join(F.broadcast(hubs), end, "left")
+    place = F.when(F.col("_hub").isNull(), 0).otherwise(F.xxhash64(other).bitwiseOR(F.lit(1)))
+    rest = values.select(F.col("node").alias(end), F.lit(0).cast("long").alias("_place"), F.struct(*names).alias("_own"))
+    found = marked.withColumn("_place", place.cast("long")).join(rest, [end, "_place"], "left")
+    return found.select(*links.columns, *[F.coalesce(F.col(f"_hub.{c}"), F.col(f"_own.{c}")).alias(c) for c in names])
+
+
+def clustering(edges: DataFrame, most_hubs: int = 10_000) -> DataFrame:
+    """How closely each node's neighbours are linked: ``(node, n_neighbours, n_triangles, coefficient)``.
+
+    Direction, weights, repeated rows and self-loops do not matter.  Every link
+    points from the end with fewer neighbours to the one with more, so a node has at
+    most about ``sqrt(2 * links)`` outgoing ones, hubs included.  Only pairs of those
+    are looked up among the links, and each triangle is found once, at its least end.
+    """
+    ordered = edges.where(F.col("src") != F.col("dst")).select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    links = stored(ordered.distinct(), "links")
+    sizes = stored(links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("k")), "neighbours")
+    hubs = sizes.orderBy(F.col("k").desc(), "node").limit(most_hubs)
+    known = with_node_values(links, "a", "b", sizes, hubs).withColumnRenamed("k", "ka")
+    known = with_node_values(known, "b", "a", sizes, hubs).withColumnRenamed("k", "kb")
+    low, high = F.struct(F.col("ka").alias("k"), F.col("a").alias("node")), F.struct(F.col("kb").alias("k"), F.col("b").alias("node"))
+    aimed = stored(known.select(F.least(low, high).alias("u"), F.greatest(low, high).alias("v")).select(F.col("u.node").alias("u"), "v"), "aimed-links")
+    pairs = aimed.join(aimed.withColumnRenamed("v", "w"), "u").where(F.col("v") < F.col("w"))
+    sides = aimed.select(F.col("u").alias("v_node"), F.col("v.node").alias("w_node"))
+    triangles = pairs.select("u", F.col("v.node").alias("v_node"), F.col("w.node").alias("w_node")).join(sides, ["v_node", "w_node"])
+    counts = triangles.select(F.explode(F.array("u", "v_node", "w_node")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n"))
+    k, n = F.coalesce("k", F.lit(0)).cast("long"), F.coalesce("n", F.lit(0)).cast("long")
+    return vertices(edges).join(sizes, "node", "left").join(counts, "node", "left").select(
+        "node", k.alias("n_neighbours"), n.alias("n_triangles"), F.when(k < 2, 0.0).otherwise(2.0 * n / (k * (k - 1))).alias("coefficient")
+    )
+
+
 def _link_shares(edges: DataFrame) -> DataFrame:
     """``(src, dst, share)`` with ``share = multiplicity / out_degree(src)``.
 

@@ -8,7 +8,11 @@ regular-expression call per document, so it runs inside generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgraph.functions.scalars import ascii_lower
@@ -31,6 +35,30 @@ def build_postings(docs: DataFrame, id_col: str = "id", text_col: str = "text")
     )
 
 
+def write_index(postings: DataFrame, path: str, blocks: int | None = None) -> None:
+    """Store postings under ``path``, ordered by term and cut into ``blocks`` of about equal size.
+
+    A frequent term fills several blocks.  The directory, one row per block with its
+    first and last term, tells a search which blocks to read.
+    """
+    order = ["term", "id", "pos"]
+    parts = [blocks] if blocks else []
+    ordered = postings.repartitionByRange(*parts, *order).sortWithinPartitions(*order).withColumn("block", F.spark_partition_id())
+    ordered.write.mode("errorifexists").partitionBy("block").parquet(f"{path}/postings")
+    kept = postings.sparkSession.read.parquet(f"{path}/postings")
+    kept.groupBy("block").agg(F.min("term").alias("first"), F.max("term").alias("last")).write.parquet(f"{path}/directory")
+
+
+def read_index(spark: SparkSession, path: str, terms: Sequence[str] | None = None) -> DataFrame:
+    """The stored postings of ``terms``, from their blocks alone, or of all terms."""
+    postings = spark.read.parquet(f"{path}/postings")
+    if terms is None:
+        return postings.drop("block")
+    wanted = [F.lit(t).between(F.col("first"), F.col("last")) for t in terms]
+    blocks = spark.read.parquet(f"{path}/directory").where(reduce(or_, wanted)).select("block").collect()
+    return postings.where(F.col("block").isin([r["block"] for r in blocks]) & F.col("term").isin(list(terms))).drop("block")
+
+
 def prefix_match(docs: DataFrame, text_col: str, prefix: str) -> DataFrame:
     """Rows whose text starts with ``prefix``, ASCII letters compared without case.
 

@@ -20,7 +20,7 @@ from tabgraph.operators import graph as G
 from tabgraph.operators.components import connected_components
 from tabgraph.operators.relational import ordered_positions
 from tabgraph.session import cut_lineage, read_table, scratch_path
-from tabgraph.sources.delimited import read_edges, read_glob, write_delimited
+from tabgraph.sources.delimited import read_crawled_edges, read_edges, read_glob, write_delimited
 from tabgraph.sources.packed import read_packed
 
 # Hub ids used as breadth-first seeds by the hop-distance reports.
@@ -399,6 +399,32 @@ def edges_tsv_read(spark: SparkSession, edge_files: str) -> DataFrame:
     return read_edges(spark, edge_files)
 
 
+NODE_CLUSTERING_SQL = """
+WITH l AS (SELECT DISTINCT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+     k AS (SELECT a AS node, count(*) AS k FROM l GROUP BY a),
+     t AS (SELECT x.a AS node, count(*) // 2 AS n FROM l x JOIN l y ON x.b = y.a JOIN l z ON y.b = z.a AND z.b = x.a GROUP BY x.a),
+     v AS (SELECT src AS node FROM edges UNION SELECT dst FROM edges)
+SELECT node, coalesce(k, 0)::BIGINT AS n_neighbours, coalesce(n, 0)::BIGINT AS n_triangles,
+       CASE WHEN coalesce(k, 0) < 2 THEN 0.0 ELSE coalesce(n, 0) / (k * (k - 1) / 2) END AS coefficient
+FROM v LEFT JOIN k USING (node) LEFT JOIN t USING (node)
+"""
+
+
+def node_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles and clustering coefficient of every node: how closely its neighbours know each other."""
+    return G.clustering(_edges(spark, data_dir))
+
+
+CRAWLED_EDGES_INGEST_SQL = "SELECT src, dst, count(*)::BIGINT AS weight FROM edges GROUP BY src, dst"
+
+
+def crawled_edges_job(spark: SparkSession, crawled_files: str, out_path: str) -> DataFrame:
+    """Store the follow edges of crawled ``Source,Target`` files, weighted by how often each was seen."""
+    seen = read_crawled_edges(spark, crawled_files).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    seen.write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 PACKED_EDGES_INGEST_SQL = "SELECT src, dst FROM edges"
 
 

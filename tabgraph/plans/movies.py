@@ -28,21 +28,16 @@ def movie_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.build_postings(_movies(spark, data_dir), "id", "overview")
 
 
-def write_index(postings: DataFrame, path: str) -> DataFrame:
-    """Store the index range-partitioned and sorted by term, so a term lookup reads few files."""
-    (
-        postings.repartitionByRange("term")
-        .sortWithinPartitions("term", "id", "pos")
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
-    return postings.sparkSession.read.parquet(path)
+def store_index(spark: SparkSession, data_dir: str) -> str:
+    """Store the word index of all overviews for searches; returns its path."""
+    path = scratch_path(spark, "movie-index")
+    X.write_index(movie_index(spark, data_dir), path)
+    return path
 
 
 def movie_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the positional index, store it ordered by term and read it back."""
-    stored = write_index(movie_index(spark, data_dir), scratch_path(spark, "movie-postings"))
-    return stored.select("term", "id", "pos")
+    return X.read_index(spark, store_index(spark, data_dir)).select("term", "id", "pos")
 
 
 MOVIE_PREFIX_MATCHES_SQL = """
@@ -76,4 +71,4 @@ WHERE a.term = 'hate' AND b.term = 'love' AND abs(a.pos - b.pos) BETWEEN 1 AND 8
 
 def movie_near_search(spark: SparkSession, data_dir: str, a: str = "hate", b: str = "love", gap: int = 7) -> DataFrame:
     """Movies whose overview has ``a`` and ``b`` within ``gap`` tokens of each other, either order."""
-    return X.near_search(movie_index(spark, data_dir), a, b, gap).orderBy("id")
+    return X.near_search(X.read_index(spark, store_index(spark, data_dir), [a, b]), a, b, gap).orderBy("id")

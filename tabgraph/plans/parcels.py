@@ -112,6 +112,20 @@ def zoning_value_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.value_facet(_parcels(spark, data_dir), "propertyzoningdesc")
 
 
+ZONING_EDIT_SUGGESTIONS_SQL = """
+WITH v AS (SELECT propertyzoningdesc AS value, count(*)::BIGINT AS n_rows,
+                  replace(rtrim(translate(replace(propertyzoningdesc, ' ', ''), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '*-&'), 'O', '0') AS code
+           FROM parcels WHERE propertyzoningdesc IS NOT NULL GROUP BY ALL),
+     r AS (SELECT *, first_value(value) OVER (PARTITION BY code ORDER BY n_rows DESC, encode(value)) AS kept FROM v WHERE code <> '')
+SELECT value AS from_value, kept AS to_value, n_rows FROM r WHERE value <> kept
+"""
+
+
+def zoning_edit_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits for the cleaning recipe, found in the data: each variant spelling of a zoning code with its usual one."""
+    return C.spelling_edits(_parcels(spark, data_dir), "propertyzoningdesc")
+
+
 PARCEL_NUMERIC_CAST_SQL = "SELECT parcelid, " + ", ".join(
     f"CASE WHEN TRY_CAST(trim({c}) AS DECIMAL(38,10)) = floor(TRY_CAST(trim({c}) AS DECIMAL(38,10))) "
     f"THEN TRY_CAST(TRY_CAST(trim({c}) AS DECIMAL(38,10)) AS INT) END AS {c}"

@@ -14,6 +14,15 @@ def test_edits_compose_in_order(spark):
     assert C.compose_edits([("a", "b"), ("a", "c")]) == {"a": "b"}
 
 
+def test_spelling_edits_leave_one_spelling(spark):
+    # made-up zoning codes
+    cells = ["R1"] * 3 + ["r 1", "R1*-&", "r1"] + ["LCO"] * 2 + ["LC0"] * 2 + ["-*", "", " ", None, "R1*x", "é1", "É1", "RO*O", "R0*0"]
+    df = spark.createDataFrame([(c,) for c in cells], "z string")
+    edits = [tuple(r) for r in C.spelling_edits(df, "z").collect()]
+    assert sorted(edits) == [("LCO", "LC0", 2), ("R1*-&", "R1", 1), ("RO*O", "R0*0", 1), ("r 1", "R1", 1), ("r1", "R1", 1)]
+    assert C.spelling_edits(C.remap_values(df, "z", [e[:2] for e in edits]), "z").count() == 0
+
+
 def test_long_date_keeps_non_dates_and_is_idempotent(spark):
     df = spark.createDataFrame([("2018-12-31",), ("junk",), (None,), ("01/05/2016",), ("2016-01-05 00:00:00",), ("0000-00-00",)], "d string")
     once = C.format_long_date(df, "d")
@@ -51,6 +60,6 @@ def test_recipe_runs_on_a_stream_shape(spark):
 
 
 def test_long_fractions_are_not_rounded(spark):
-    df = spark.createDataFrame([("3.00000000001",), ("3.0",), ("2.99999999999999",), ("123456789012.5",), ("x",)], "n string")
+    df = spark.createDataFrame([("3.00000000001",), ("3.0",), ("2.99999999999999",), ("123456789012.5",), ("x",), ("123456789.00000000001",), ("1.5e1",), ("12.",)], "n string")
     rows = df.select(C.flag_expr("n", 3), C.whole_number("n")).collect()
-    assert [tuple(r) for r in rows] == [(True, None), (False, 3), (False, None), (True, None), (None, None)]
+    assert [tuple(r) for r in rows] == [(True, None), (False, 3), (False, None), (True, None), (None, None), (True, None), (True, 15), (True, 12)]

@@ -173,3 +173,13 @@ def test_bit_parallel_all_pairs_crosses_word_boundaries(spark):
 def test_bit_parallel_all_pairs_without_pairs(spark):
     got = G.all_pairs_path_metrics(spark.createDataFrame([(1, 1)], "src long, dst long")).first()
     assert (got["diameter"], got["average_path_length"], got["n_pairs"]) == (0, None, 0)
+
+
+def test_clustering_of_small_graphs(spark):
+    # a triangle 1-2-3, node 4 hanging on it, hub 9 linked to all, a self-loop on 5 and repeated rows
+    rows = [(1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (5, 5), (1, 2)] + [(9, i) for i in (1, 2, 3, 4)]
+    for flip in (False, True):
+        edges = spark.createDataFrame([(b, a) if flip else (a, b) for a, b in rows], "src long, dst long")
+        got = {r["node"]: tuple(r)[1:] for r in G.clustering(edges, most_hubs=1).collect()}
+        assert got == {1: (3, 3, 1.0), 2: (3, 3, 1.0), 3: (4, 4, 4 / 6), 4: (2, 1, 1.0), 5: (0, 0, 0.0), 9: (4, 4, 4 / 6)}
+    assert G.clustering(edges.limit(0)).count() == 0

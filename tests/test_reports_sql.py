@@ -13,7 +13,7 @@ REPORTS = [
     (graph_reports, "node_prominence"), (graph_reports, "node_dense_ids"), (graph_reports, "min_inbound_weight"),
     (graph_reports, "net_inflow"), (graph_reports, "pagerank_scores"), (graph_reports, "pagerank_top_nodes"),
     (graph_reports, "node_influence_report"), (graph_reports, "ego_network"), (graph_reports, "hop_distances_from_hubs"),
-    (graph_reports, "diameter_lower_bound"), (graph_reports, "pagerank_round_deltas"),
+    (graph_reports, "diameter_lower_bound"), (graph_reports, "pagerank_round_deltas"), (graph_reports, "node_clustering"),
     (flights, "late_flight_counts"), (flights, "top_airlines_by_arrival_delay"), (flights, "airport_airline_pairs"),
     (flights, "arrival_delay_share"), (flights, "flights_enriched"), (flights, "airport_delay_extent"),
     (flights, "airport_airline_delay_matrix"), (flights, "airport_latitude_pairs"), (flights, "farthest_airport_pairs"),
@@ -23,7 +23,7 @@ REPORTS = [
     (bigrams, "bigram_year_series"), (bigrams, "bigram_ratio_top"), (bigrams, "bigram_tag_totals"),
     (parcels, "zoning_value_remap"), (parcels, "transaction_date_long_format"), (parcels, "blank_zoning_date_format"),
     (parcels, "bedroom_flag"), (parcels, "zoning_strip_marker"), (parcels, "zoning_value_facet"),
-    (parcels, "parcel_numeric_cast"), (parcels, "parcel_cleaning_recipe"),
+    (parcels, "parcel_numeric_cast"), (parcels, "zoning_edit_suggestions"), (parcels, "parcel_cleaning_recipe"),
     (charts, "patient_scatter_scales"), (charts, "patient_extents"), (charts, "patient_measure_melt"),
     (charts, "glucose_above_mean"), (charts, "state_earnings_bins"), (charts, "earnings_bin_legend"),
     (charts, "youngest_counties_per_state"), (charts, "state_county_nest"), (charts, "county_earnings_lookup"),

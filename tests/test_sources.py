@@ -8,8 +8,11 @@ import struct
 import pytest
 from pyspark.sql import types as T
 
+from tabgraph.plans.graph_reports import crawled_edges_job
 from tabgraph.sources import read_edges, read_glob, read_json, read_packed, write_delimited
 from tabgraph.sources.current_table import CurrentTable
+from tabgraph.sources.delimited import read_crawled_edges
+from tabgraph.sources.tables import write_bucketed
 
 
 def _local(path):
@@ -71,6 +74,34 @@ def test_edge_lines_without_weight_and_broken_ones(spark, scratch):
             read_edges(spark, scratch).select("src").collect()
 
 
+def test_crawled_edges_in_two_line_endings(spark, scratch):
+    folder = _local(scratch)
+    os.makedirs(folder)
+    for name, data in (("a.csv", b"Source,Target\n1,2\n2,1\n1,2"), ("b.csv", b"Source,Target\r\n1,2\r\n-3,3\r\n"), ("c.csv", b"Source,Target\n")):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    stored = crawled_edges_job(spark, scratch, f"{scratch}-out")
+    assert sorted(tuple(r) for r in stored.collect()) == [(-3, 3, 1), (1, 2, 3), (2, 1, 1)]
+    for line in ("5", "5,x", "1,2,3", "", " 1,2", "1,99999999999999999999"):
+        with open(os.path.join(folder, "d.csv"), "w") as f:
+            f.write(line + "\n")
+        with pytest.raises(Exception, match="not a crawled edge"):
+            read_crawled_edges(spark, scratch).count()
+
+
+def test_a_join_reads_stored_buckets_in_place(spark, scratch):
+    rows = spark.range(2000).selectExpr("if(id % 3 = 0, 'hot', cast(id as string)) key", "id")
+    table = write_bucketed(rows, "rows_by_key", "key", 4, scratch)
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, rows.collect()))
+    files = [f for f in os.listdir(_local(scratch)) if f.endswith(".parquet")]
+    assert len(files) <= 16
+    other = spark.range(5).selectExpr("cast(id as string) key", "id as n")
+    plan = table.hint("merge").join(other, "key")._jdf.queryExecution().executedPlan().toString()
+    stored_side = plan[: plan.index("rows_by_key")].splitlines()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan and len(stored_side) > 1
+    spark.sql("DROP TABLE rows_by_key")
+
+
 VERSIONED = T.StructType([T.StructField("id", T.LongType()), T.StructField("at", T.IntegerType()), T.StructField("v", T.StringType())])
 
 

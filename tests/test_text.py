@@ -27,6 +27,19 @@ def test_postings_fold_ascii_keep_non_ascii(spark):
     assert not any(k[0] == 5 for k in post)
 
 
+def test_a_search_reads_the_blocks_of_its_words(spark, scratch):
+    docs = [(i, f"common common w{i} common") for i in range(300)]
+    postings = X.build_postings(spark.createDataFrame(docs, "id long, text string"))
+    X.write_index(postings, scratch, 12)
+    everything, common, rare = (X.read_index(spark, scratch, t) for t in (None, ["common"], ["w7", "absent"]))
+    assert sorted(everything.collect()) == sorted(postings.collect())
+    assert common.count() == 900 and [tuple(r) for r in rare.collect()] == [("w7", 7, 2)]
+    blocks = spark.read.parquet(f"{scratch}/directory").collect()
+    assert sum(r["first"] <= "common" <= r["last"] for r in blocks) > 3
+    plan = rare._jdf.queryExecution().executedPlan().toString()
+    assert "block" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_near_search_gap_boundary(spark):
     seven = " ".join(["w"] * 7)
     eight = " ".join(["w"] * 8)
