@@ -154,6 +154,32 @@ def value_facet(df: DataFrame, col: str) -> DataFrame:
     return df.groupBy(F.when(~is_blank(col), F.col(col)).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: blanks, distinct values, cells that hold a number and the most frequent value.
+
+    Blank cells are null or empty.  A number may have a minus sign, thousands separators,
+    one decimal point and spaces around it.  All columns are counted together, each
+    distinct value once, so a column of unique values is as little trouble as one with a
+    single value.
+    """
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.nullif(F.col(f"`{c}`").cast("string"), F.lit("")).alias("value")) for c in df.columns])))
+    values = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    number = F.trim(F.replace("value", F.lit(","), F.lit(""))).rlike(r"\A-?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
+    filled = F.col("value").isNotNull()
+    found = values.groupBy("column_name").agg(
+        F.sum(F.when(~filled, F.col("n"))).alias("n_blank"),
+        F.count("value").alias("n_distinct"),
+        F.sum(F.when(number, F.col("n"))).alias("n_numbers"),
+        F.min(F.when(filled, F.struct(-F.col("n"), "value"))).alias("top"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    none = F.lit(0).cast("long")
+    return names.join(found, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, none).alias(c) for c in ("n_blank", "n_distinct", "n_numbers")],
+        F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.col1"), none).alias("top_count"),
+    )
+
+
 def empty_columns(df: DataFrame) -> list[str]:
     """Columns holding only nulls or empty strings, found with one aggregate pass."""
     if not df.columns:

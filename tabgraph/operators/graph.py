@@ -10,15 +10,16 @@ the driver holds only the loop counter and the stop test.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tabgraph.operators.relational import ordered_positions, top_n_per_group
-from tabgraph.session import cut_lineage, stored
+from tabgraph.session import stored
 
 
 def _ends(edges: DataFrame, src_value, dst_value, name: str = "v") -> DataFrame:
@@ -152,24 +153,60 @@ def clustering(edges: DataFrame, most_hubs: int = 10_000) -> DataFrame:
     )
 
 
-def _link_shares(edges: DataFrame) -> DataFrame:
-    """``(src, dst, share)`` with ``share = multiplicity / out_degree(src)``.
+def _dealt_links(links: DataFrame, per_group: int) -> tuple[DataFrame, DataFrame | None]:
+    """``links`` with a ``group`` within their source, dealt by both, and ``(node, groups)`` of sources with several, if any.
 
-    Parallel edges collapse into one link first (partial aggregation), so the
-    per-round join moves one row per distinct link.
+    A group has about ``per_group`` links, so those of a hub spread over many
+    tasks.  The links are persisted, not checkpointed: a cached relation keeps its
+    partitioning, so a search or a round of scores never shuffles links again.
+    They are read from a stored table if an executor is lost.
     """
-    links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    out = links.groupBy("src").agg(F.sum("mult").alias("outdeg"))
-    return links.join(out, "src").select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"))
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = links.groupBy(F.col("src").alias("node")).agg((F.floor(F.count(F.lit(1)) / per_group) + 1).alias("groups"))
+    large = stored(groups.where("groups > 1"), "hubs")
+    place = F.pmod(F.xxhash64("dst"), F.coalesce("groups", F.lit(1)))
+    dealt = links.join(large.withColumnRenamed("node", "src"), "src", "left").withColumn("group", place).drop("groups")
+    return dealt.repartition(parts, "src", "group").persist(StorageLevel.MEMORY_AND_DISK), None if large.isEmpty() else large
+
+
+def _to_all_groups(rows: DataFrame, large: DataFrame | None) -> DataFrame:
+    """``rows`` by ``src`` in place of ``node``, once for each ``group`` of its links."""
+    if large is None:
+        return rows.withColumnRenamed("node", "src").withColumn("group", F.lit(0).cast("long"))
+    groups = F.sequence(F.lit(0).cast("long"), F.coalesce("groups", F.lit(1)) - 1)
+    return rows.join(large, "node", "left").withColumn("group", F.explode(groups)).drop("groups").withColumnRenamed("node", "src")
+
+
+def _pagerank(edges: DataFrame, damping: float, nodes: DataFrame | None, links_per_group: int) -> Iterator[DataFrame]:
+    """``(node, score, change)`` before the first round and after each one, without end.
+
+    Parallel edges are one link with a multiplicity.  A node's old score and number
+    of outgoing edges travel with its new contributions, so a round is one join with the links and one
+    aggregation.  Every round is stored, which keeps the plan short.
+    """
+    links = stored(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times")), "links")
+    dealt, large = _dealt_links(links, links_per_group)
+    out = links.groupBy(F.col("src").alias("node")).agg(F.sum("times").alias("out"))
+    own = stored((vertices(links) if nodes is None else nodes.select("node")).join(out, "node", "left"), "nodes")
+    n = max(own.count(), 1)
+    ranks = own.select("node", F.lit(1.0 / n).alias("score"), F.lit(0.0).alias("change"), "out")
+    try:
+        while True:
+            yield ranks.drop("out")
+            sent = _to_all_groups(ranks.where("out > 0").select("node", (F.col("score") / F.col("out")).alias("share")), large)
+            moved = dealt.join(sent, ["src", "group"]).select(F.col("dst").alias("node"), (F.col("share") * F.col("times")).alias("got"))
+            kept = ranks.select("node", F.lit(0.0).alias("got"), F.col("score").alias("old"), "out")
+            sums = moved.unionByName(kept, allowMissingColumns=True).groupBy("node").agg(*[F.sum(c).alias(c) for c in ("got", "old", "out")])
+            score = F.lit((1 - damping) / n) + F.lit(damping) * F.col("got")
+            # a target without an old score is none of the given nodes
+            scored = sums.where("old is not null").select("node", score.alias("score"), F.abs(score - F.col("old")).alias("change"), "out")
+            ranks = stored(scored, "scores")
+    finally:
+        dealt.unpersist()
 
 
 def pagerank_rounds(
-    edges: DataFrame,
-    rounds: Iterable[int],
-    damping: float = 0.85,
-    nodes: DataFrame | None = None,
-    checkpoint_every: int = 5,
-    links_per_group: int = 100_000,
+    edges: DataFrame, rounds: Iterable[int], damping: float = 0.85, nodes: DataFrame | None = None, links_per_group: int = 100_000
 ) -> dict[int, DataFrame]:
     """PageRank scores after each of the given round counts, from one run.
 
@@ -178,52 +215,15 @@ def pagerank_rounds(
     Rank held by nodes without out-edges is not redistributed, so the scores
     may sum to less than one.  ``nodes`` defaults to the vertices of ``edges``;
     ``N`` is its size.
-
-    The link table is partitioned once and kept; each round joins the scores to
-    it and sums contributions per target with partial aggregation.  The links
-    of a source are cut into groups of about ``links_per_group``, and its score
-    is sent to each of them, so a hub's links spread over many tasks.  Scores are checkpointed every ``checkpoint_every`` rounds and
-    at every requested round count, so the plan stays bounded.
     """
-    wanted = sorted(set(int(r) for r in rounds))
-    if not wanted:
-        return {}
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = _link_shares(edges)
-    groups = shares.groupBy(F.col("src").alias("node")).agg((F.floor(F.count(F.lit(1)) / links_per_group) + 1).alias("groups"))
-    verts = (nodes if nodes is not None else vertices(edges)).select("node").join(groups, "node", "left")
-    verts = verts.select("node", F.coalesce("groups", F.lit(1)).alias("groups")).repartition(parts, "node")
-    verts = verts.persist(StorageLevel.MEMORY_AND_DISK)
-    n = verts.count()
-    # Persisted, not checkpointed: a cached relation keeps its hash partitioning,
-    # so each round shuffles only the score vector, never the links.  Its lineage is one
-    # scan and two aggregations, cheap to recompute if an executor is lost.
-    links = shares.join(groups.withColumnRenamed("node", "src"), "src")
-    links = links.select("src", F.pmod(F.xxhash64("dst"), "groups").alias("group"), "dst", "share")
-    links = links.repartition(parts, "src", "group").persist(StorageLevel.MEMORY_AND_DISK)
-    teleport = (1.0 - damping) / n if n else 0.0
-
-    ranks = verts.select("node", F.lit(1.0 / n if n else 0.0).alias("score"), "groups")
-    out: dict[int, DataFrame] = {}
-    if 0 in wanted:
-        out[0] = ranks.select("node", "score")
-    for step in range(1, wanted[-1] + 1):
-        sent = ranks.select(F.col("node").alias("src"), "score", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"))
-        contrib = links.join(sent, ["src", "group"]).select(
-            F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("c"), F.lit(0).cast("long").alias("groups")
-        )
-        base = verts.select("node", F.lit(0.0).alias("c"), "groups")
-        summed = contrib.unionByName(base).groupBy("node").agg(F.sum("c").alias("c"), F.max("groups").alias("groups"))
-        # Targets outside ``nodes`` (only possible when nodes are given) are dropped.
-        if nodes is not None:
-            summed = summed.join(verts, "node", "left_semi")
-        ranks = summed.select("node", (F.lit(teleport) + F.lit(damping) * F.col("c")).alias("score"), "groups")
-        if step in wanted or step % checkpoint_every == 0:
-            ranks = cut_lineage(ranks)
-        if step in wanted:
-            out[step] = ranks.select("node", "score")
-    links.unpersist()
-    verts.unpersist()
+    wanted, out = set(map(int, rounds)), {}
+    if wanted:
+        with closing(_pagerank(edges, damping, nodes, links_per_group)) as run:
+            for step, scores in enumerate(run):
+                if step in wanted:
+                    out[step] = scores.select("node", "score")
+                if len(out) == len(wanted):
+                    break
     return out
 
 
@@ -232,25 +232,15 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, node
     return pagerank_rounds(edges, [iterations], damping=damping, nodes=nodes)[iterations]
 
 
-def pagerank_settled(edges: DataFrame, tolerance: float, damping: float = 0.85) -> DataFrame:
-    """``(node, score, rounds)`` after the first round whose total score change is below ``tolerance``.
-
-    A node's old score travels with its new contributions, so the change needs no join of its own.
-    """
-    links = cut_lineage(_link_shares(edges))
-    ranks = cut_lineage(vertices(edges).select("node"))
-    n, rounds, change = ranks.count(), 0, float("inf")
-    ranks = ranks.withColumn("score", F.lit(1.0 / max(n, 1)))
-    while n and change >= tolerance:
-        moved = links.join(ranks.withColumnRenamed("node", "src"), "src")
-        moved = moved.select(F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("c"), F.lit(0.0).alias("old"))
-        kept = ranks.select("node", F.lit(0.0).alias("c"), F.col("score").alias("old"))
-        sums = moved.unionByName(kept).groupBy("node").agg(F.sum("c").alias("c"), F.sum("old").alias("old"))
-        score = F.lit((1 - damping) / n) + F.lit(damping) * F.col("c")
-        scored = cut_lineage(sums.select("node", score.alias("score"), F.abs(score - F.col("old")).alias("change")))
-        change, rounds = scored.agg(F.sum("change")).first()[0], rounds + 1
-        ranks = scored.select("node", "score")
-    return ranks.withColumn("rounds", F.lit(rounds))
+def pagerank_settled(edges: DataFrame, tolerance: float, damping: float = 0.85, links_per_group: int = 100_000) -> DataFrame:
+    """``(node, score, rounds)`` after the first round whose total score change is below ``tolerance``."""
+    with closing(_pagerank(edges, damping, None, links_per_group)) as run:
+        scores = next(run)
+        for rounds, scores in enumerate(run, 1):
+            change = scores.agg(F.sum("change")).first()[0]
+            if change is None or change < tolerance:
+                break
+    return scores.select("node", "score", F.lit(rounds).alias("rounds"))
 
 
 def pagerank_deltas(edges: DataFrame, rounds: int = 50, damping: float = 0.85, nodes: DataFrame | None = None) -> DataFrame:
@@ -259,18 +249,14 @@ def pagerank_deltas(edges: DataFrame, rounds: int = 50, damping: float = 0.85, n
     ``total_change`` sums ``|r_round(v) - r_(round-1)(v)|`` over all nodes and
     ``max_change`` is the largest single move, for rounds ``1..rounds`` of one
     run.  It shows when the scores have settled, so a round count can be
-    chosen from the data.  Every round's scores are kept (checkpointed), stacked
-    with their round number and compared with a per-node ``lag``: one shuffle
-    by node, each window partition holding ``rounds + 1`` rows, then a partial
-    aggregate per round.
+    chosen from the data.
     """
-    snaps = pagerank_rounds(edges, range(rounds + 1), damping=damping, nodes=nodes)
-    stacked = snaps[0].withColumn("round", F.lit(0))
-    for r in range(1, rounds + 1):
-        stacked = stacked.unionByName(snaps[r].withColumn("round", F.lit(r)))
-    before = Window.partitionBy("node").orderBy("round")
-    moves = stacked.select("round", F.abs(F.col("score") - F.lag("score").over(before)).alias("_d")).where(F.col("round") > 0)
-    return moves.groupBy("round").agg(F.sum("_d").alias("total_change"), F.max("_d").alias("max_change"))
+    moves = []
+    with closing(_pagerank(edges, damping, nodes, 100_000)) as run:
+        for step, scores in zip(range(rounds + 1), run):
+            if step:
+                moves.append((step, *scores.agg(F.sum("change"), F.max("change")).first()))
+    return edges.sparkSession.createDataFrame([m for m in moves if m[1] is not None], "round int, total_change double, max_change double")
 
 
 def top_ranked(scores: DataFrame, k: int = 10) -> DataFrame:
@@ -281,110 +267,72 @@ def top_ranked(scores: DataFrame, k: int = 10) -> DataFrame:
     ).drop("_g")
 
 
-def hop_distances(edges: DataFrame, sources: DataFrame | None = None, max_hops: int | None = None) -> DataFrame:
+WORD = 64
+
+
+def _search(edges: DataFrame, sources: DataFrame, links_per_group: int) -> Iterator[tuple[int, DataFrame]]:
+    """Breadth-first search from many sources at once: how many pairs each hop count adds, and which.
+
+    ``sources`` are ``(node, number)``.  Each 64 numbers share a block, and a row
+    ``(block, node, fresh)`` has a bit for every source of the block that first
+    reaches the node with this many hops.  The state is one row per block and node with
+    the bits seen so far, so a level is one join with the links and one
+    aggregation, however many levels came before.
+    """
+    links = stored(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "links")
+    dealt, large = _dealt_links(links, links_per_group)
+    own = F.expr(f"shiftleft(cast(1 as bigint), cast(number % {WORD} as int))")
+    state = stored(sources.select(F.expr(f"number div {WORD}").alias("block"), "node", own.alias("fresh"), own.alias("seen")), "reached")
+    none = F.lit(0).cast("long")
+    try:
+        while pairs := state.agg(F.sum(F.bit_count("fresh"))).first()[0]:
+            fresh = state.where("fresh != 0").drop("seen")
+            yield pairs, fresh
+            moved = dealt.join(_to_all_groups(fresh, large), ["src", "group"]).select("block", F.col("dst").alias("node"), "fresh", none.alias("seen"))
+            both = moved.unionByName(state.withColumn("fresh", none)).groupBy("block", "node").agg(F.bit_or("fresh").alias("fresh"), F.bit_or("seen").alias("seen"))
+            new = F.col("fresh").bitwiseAND(F.bitwise_not("seen"))
+            state = stored(both.select("block", "node", new.alias("fresh"), F.col("seen").bitwiseOR(F.col("fresh")).alias("seen")), "reached")
+    finally:
+        dealt.unpersist()
+
+
+def hop_distances(edges: DataFrame, sources: DataFrame | None = None, max_hops: int | None = None, links_per_group: int = 100_000) -> DataFrame:
     """Directed breadth-first hop distances ``(source, node, hops)``.
 
     ``sources`` is a one-column DataFrame ``node`` of start nodes (default: all
     vertices, which gives all-pairs distances and is quadratic in the node
     count).  Each source reaches itself at 0.  Weights, repeated rows and
     self-loops do not change distances.
-
-    The search is level-synchronous: the frontier joins the distinct links on
-    ``src`` (kept partitioned by ``src``), and pairs already reached are
-    removed with an anti-join against the earlier levels.  Each level is
-    checkpointed; the loop stops when a level is empty.
     """
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Persisted so it keeps its partitioning on ``src``: each level shuffles only the frontier.
-    links = (
-        edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().repartition(parts, "src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    if sources is None:
-        starts = vertices(edges)
-    else:
-        starts = sources.select("node").distinct().join(vertices(edges), "node", "left_semi")
-    level = cut_lineage(
-        starts.select(F.col("node").alias("source"), "node", F.lit(0).alias("hops")).repartition(parts, "source", "node")
-    )
-    reached = level
-    hops = 0
-    while max_hops is None or hops < max_hops:
-        hops += 1
-        candidates = (
-            level.join(links, level["node"] == links["src"])
-            .select("source", F.col("dst").alias("node"))
-            .distinct()
-        )
-        fresh = candidates.join(reached, ["source", "node"], "left_anti").withColumn("hops", F.lit(hops))
-        fresh = cut_lineage(fresh.repartition(parts, "source", "node"))
-        if fresh.isEmpty():
-            break
-        # Earlier levels are already stored; the union only re-reads them.
-        reached = reached.unionByName(fresh)
-        level = fresh
-    links.unpersist()
-    return reached
-
-
-WORD = 64
-
-
-def all_pairs_path_metrics(edges: DataFrame) -> DataFrame:
+    starts = vertices(edges)
+    if sources is not None:
+        starts = starts.join(sources.select("node").distinct(), "node", "left_semi")
+    numbered, levels = stored(ordered_positions(starts, [F.col("node")], name="number"), "sources"), []
+    bits = F.filter(F.sequence(F.lit(0), F.lit(WORD - 1)), lambda i: F.call_function("getbit", F.col("fresh"), i) == 1)
+    with closing(_search(edges, numbered, links_per_group)) as run:
+        for hops, (_, fresh) in enumerate(run):
+            single = fresh.withColumn("bit", F.explode(bits))
+            levels.append(single.select((F.col("block") * WORD + F.col("bit")).alias("number"), "node", F.lit(hops).alias("hops")))
+            if hops == max_hops:
+                break
+    names = numbered.select("number", F.col("node").alias("source"))
+    if not levels:
+        return names.select("source", F.col("source").alias("node"), F.lit(0).alias("hops"))
+    return reduce(DataFrame.unionByName, levels).join(names, "number").select("source", "node", "hops")
+
+
+def all_pairs_path_metrics(edges: DataFrame, links_per_group: int = 100_000) -> DataFrame:
     """Exact diameter, mean shortest-path length and pair count over all reachable ordered pairs.
 
-    A multi-source breadth-first search over bit sets: sources get dense
-    numbers, and each 64 of them share one ``long`` word per node, so the state
-    is one row per (source block, node) instead of one per (source, node).
-    Each level joins the frontier words to the links (kept partitioned by
-    ``src``), ORs them per target with a partial ``bit_or`` aggregate (a hub
-    target is combined map-side), and clears bits already seen.  A level's
-    pair count is the number of new bits.  The state is still quadratic in the
-    node count by definition, 64 times smaller than listing pairs.
+    All nodes are sources of one search whose levels are only counted.  Its state is
+    quadratic in the node count by definition, but 64 times smaller than a list of pairs.
     """
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = (
-        edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().repartition(parts, "src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    numbered = ordered_positions(vertices(edges), [F.col("node").asc()], name="_i")
-    seen = cut_lineage(
-        numbered.select(
-            (F.col("_i") / WORD).cast("long").alias("block"),
-            "node",
-            F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(_i % {WORD} AS INT))").alias("bits"),
-        ).repartition(parts, "block", "node")
-    )
-    frontier = seen
-    levels: list[DataFrame] = []
-    hops = 0
-    while True:
-        hops += 1
-        reach = (
-            frontier.join(links, frontier["node"] == links["src"])
-            .groupBy("block", F.col("dst").alias("node"))
-            .agg(F.bit_or("bits").alias("reach"))
-        )
-        fresh = cut_lineage(
-            reach.join(seen, ["block", "node"], "left")
-            .select("block", "node", (F.col("reach").bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0).cast("long"))))).alias("bits"))
-            .where(F.col("bits") != 0)
-        )
-        if fresh.isEmpty():
-            break
-        levels.append(fresh.agg(F.lit(hops).alias("hops"), F.sum(F.bit_count("bits")).cast("long").alias("pairs")))
-        seen = cut_lineage(seen.unionByName(fresh).groupBy("block", "node").agg(F.bit_or("bits").alias("bits")))
-        frontier = fresh
-    links.unpersist()
-    empty = edges.sparkSession.createDataFrame([], "hops int, pairs long")
-    per_level = empty
-    for level in levels:
-        per_level = per_level.unionByName(level)
-    return per_level.agg(
-        F.coalesce(F.max("hops"), F.lit(0)).cast("int").alias("diameter"),
-        (F.sum(F.col("hops") * F.col("pairs")) / F.sum("pairs")).alias("average_path_length"),
-        F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("n_pairs"),
-    )
+    numbered = ordered_positions(vertices(edges), [F.col("node")], name="number")
+    with closing(_search(edges, numbered, links_per_group)) as run:
+        counts = [pairs for pairs, _ in run][1:]  # the first ones are the sources themselves
+    total, hops = sum(counts), sum(n * pairs for n, pairs in enumerate(counts, 1))
+    row = (len(counts), hops / total if total else None, total)
+    return edges.sparkSession.createDataFrame([row], "diameter int, average_path_length double, n_pairs long")
 
 
 def undirected(edges: DataFrame) -> DataFrame:

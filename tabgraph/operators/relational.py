@@ -120,7 +120,7 @@ def top_n_per_group(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    n: int,
+    n: int | Column,
     name: str = "position",
 ) -> DataFrame:
     """The first ``n`` rows of each group by ``order``, numbered 1..n in ``name``.

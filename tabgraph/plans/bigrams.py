@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgraph.operators import relational as R
-from tabgraph.session import read_table
+from tabgraph.session import read_table, stored
 from tabgraph.sources.delimited import BIGRAM_SCHEMA, read_glob, write_delimited
 
 BIGRAM_RATIO_TOP_SQL = """
@@ -122,3 +122,36 @@ def tag_totals(bigrams: DataFrame) -> DataFrame:
 def bigram_tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrence totals per part-of-speech tag in the tagged part of the bigram corpus."""
     return tag_totals(read_table(spark, data_dir, "bigrams"))
+
+
+BIGRAM_COLLOCATIONS_SQL = """
+WITH r AS (SELECT split_part(bigram, ' ', 1) AS first_word, split_part(bigram, ' ', 2) AS second_word, occurrences AS n FROM bigrams
+           WHERE occurrences > 0 AND isfinite(occurrences) AND len(string_split(bigram, ' ')) = 2 AND bigram NOT LIKE ' %' AND bigram NOT LIKE '% '),
+     p AS (SELECT first_word, second_word, sum(n) AS n FROM r GROUP BY ALL)
+SELECT first_word, second_word, n AS occurrences,
+       n * sum(n) OVER () / (sum(n) OVER (PARTITION BY first_word) * sum(n) OVER (PARTITION BY second_word)) AS lift
+FROM p
+"""
+
+
+def collocations(bigrams: DataFrame) -> DataFrame:
+    """How much more often two words occur together than chance would combine them.
+
+    Rows count when their occurrences are a finite number above 0 and their text is two
+    words with one space between.  The lift of a pair is its share of all
+    occurrences over the product of its words' shares: 1 is what chance gives.
+    """
+    words = F.split("bigram", " ", -1)
+    two = (F.size(words) == 2) & (words[0] != "") & (words[1] != "")
+    counted = bigrams.where((F.col("occurrences") > 0) & (F.col("occurrences") < float("inf")) & two)
+    pairs = counted.groupBy(words[0].alias("first_word"), words[1].alias("second_word")).agg(F.sum("occurrences").alias("occurrences"))
+    pairs = stored(pairs, "word-pairs")
+    total = pairs.agg(F.sum("occurrences")).first()[0] or 0.0
+    first, second = (pairs.groupBy(w).agg(F.sum("occurrences").alias(f"_{w}")) for w in ("first_word", "second_word"))
+    lift = F.col("occurrences") / F.col("_first_word") * (F.lit(total) / F.col("_second_word"))
+    return pairs.join(first, "first_word").join(second, "second_word").select("first_word", "second_word", "occurrences", lift.alias("lift"))
+
+
+def bigram_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words belong together, by lift over all years."""
+    return collocations(read_table(spark, data_dir, "bigrams"))

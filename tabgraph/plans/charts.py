@@ -122,6 +122,37 @@ def patient_measure_melt(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.melt(_patients(spark, data_dir), ["patient_id", "class"], PATIENT_MEASURES)
 
 
+def _pair_separation_sql() -> str:
+    zero = PATIENT_MEASURES[1:6]
+    pairs = [(a, b) for i, a in enumerate(PATIENT_MEASURES) for b in PATIENT_MEASURES[i + 1 :]]
+    rows = " UNION ALL ".join(
+        f"SELECT '{a}' AS measure_a, '{b}' AS measure_b, class AS c, {a}::DOUBLE AS x, {b}::DOUBLE AS y FROM patients "
+        f"WHERE {' AND '.join(f'{m} <> 0' for m in (a, b) if m in zero) or 'true'}"
+        for a, b in pairs
+    )
+    names = ", ".join(f"('{a}', '{b}')" for a, b in pairs)
+    return f"""
+WITH r AS ({rows}), m AS (SELECT *, x - avg(x) OVER w AS dx, y - avg(y) OVER w AS dy FROM r WINDOW w AS (PARTITION BY measure_a, measure_b, c)),
+     s AS (SELECT measure_a, measure_b, count(*) AS n, sum(dx * dx) AS xx, sum(dy * dy) AS yy, sum(dx * dy) AS xy,
+                  avg(x) FILTER (WHERE c = 1) - avg(x) FILTER (WHERE c = 0) AS gx, avg(y) FILTER (WHERE c = 1) - avg(y) FILTER (WHERE c = 0) AS gy
+           FROM m GROUP BY ALL),
+     t AS (SELECT *, gx / sqrt(xx / (n - 2)) AS p, gy / sqrt(yy / (n - 2)) AS q, xy / sqrt(xx * yy) AS r FROM s WHERE n > 2 AND xx > 1e-12 AND yy > 1e-12)
+SELECT measure_a, measure_b, coalesce(n, 0)::BIGINT AS n_patients,
+       CASE WHEN r * r <= 0.999999999 THEN sqrt(greatest((p * p + q * q - 2 * r * p * q) / (1 - r * r), 0)) END AS separation
+FROM (VALUES {names}) v(measure_a, measure_b) LEFT JOIN s USING (measure_a, measure_b) LEFT JOIN (SELECT measure_a, measure_b, p, q, r FROM t) USING (measure_a, measure_b)
+"""
+
+
+PATIENT_PAIR_SEPARATION_SQL = _pair_separation_sql()
+
+
+def patient_pair_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the two patient classes lie in each pair of measurements, where both were measured."""
+    patients = _patients(spark, data_dir)
+    measured = [F.nullif(F.col(m), F.lit(0)).alias(m) if m in PATIENT_MEASURES[1:6] else F.col(m) for m in PATIENT_MEASURES]
+    return S.pair_separation(patients.select("class", *measured), PATIENT_MEASURES, "class")
+
+
 GLUCOSE_ABOVE_MEAN_SQL = """
 SELECT patient_id, plasma_glucose, plasma_glucose > (SELECT avg(plasma_glucose) FROM patients) AS above FROM patients
 """

@@ -13,6 +13,7 @@ them by measured size; nothing here forces a broadcast.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -424,3 +425,39 @@ def daily_delays(by_day: DataFrame, first: str | None = None, last: str | None =
 def airport_daily_delay_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time series behind the delay charts, over the current version of every flight."""
     return daily_delays(flights_current_by_day(spark, data_dir))
+
+
+AIRLINE_DELAY_LIKE_FOR_LIKE_SQL = """
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY flight_id
+             ORDER BY ingested_at DESC, departure_delay DESC NULLS LAST, arrival_delay DESC NULLS LAST) AS rn FROM flights)
+           WHERE rn = 1 AND arrival_delay IS NOT NULL AND airline IN (SELECT airline_code FROM airlines)),
+     e AS (SELECT *, avg(arrival_delay) OVER (PARTITION BY origin_airport, destination_airport) AS usual FROM f)
+SELECT e.airline AS airline_code, a.airline, count(*) AS n_flights, avg(e.arrival_delay) AS avg_delay, avg(e.usual) AS expected_delay,
+       round(avg(e.arrival_delay) - avg(e.usual), 6) AS difference
+FROM e JOIN airlines a ON a.airline_code = e.airline GROUP BY ALL
+"""
+
+
+def against_usual(rows: DataFrame, who: str, setting: Sequence[str], value: str) -> DataFrame:
+    """Per ``who``: row count, mean ``value`` and the mean expected from the settings of its rows.
+
+    A row's expected value is the mean of all rows of its setting.  Rows are summed
+    per ``who`` and setting first, so a busy setting is one row each in what follows.
+    """
+    cells = rows.groupBy(who, *setting).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"))
+    usual = cells.groupBy(*setting).agg((F.sum("total") / F.sum("n")).alias("usual"))
+    return cells.join(usual, list(setting)).groupBy(who).agg(
+        F.sum("n").alias("n_rows"), (F.sum("total") / F.sum("n")).alias("mean"), (F.sum(F.col("n") * F.col("usual")) / F.sum("n")).alias("expected")
+    )
+
+
+def airline_delay_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's mean arrival delay against what is usual on the routes it flies."""
+    current = R.newest_per_key(_flights(spark, data_dir), "flight_id", FLIGHT_VERSION)
+    named = _airlines(spark, data_dir).withColumnRenamed("airline", "name")
+    counted = current.where("arrival_delay is not null").join(named, F.col("airline") == F.col("airline_code"), "left_semi")
+    found = against_usual(counted, "airline", ["origin_airport", "destination_airport"], "arrival_delay")
+    return found.join(named, F.col("airline") == F.col("airline_code")).select(
+        "airline_code", F.col("name").alias("airline"), F.col("n_rows").alias("n_flights"), F.col("mean").alias("avg_delay"),
+        F.col("expected").alias("expected_delay"), F.round(F.col("mean") - F.col("expected"), 6).alias("difference"),
+    )

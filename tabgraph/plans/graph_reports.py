@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tabgraph.functions.scalars import classify_bands
 from tabgraph.operators import graph as G
+from tabgraph.operators import follows
 from tabgraph.operators.components import connected_components
 from tabgraph.operators.relational import ordered_positions
 from tabgraph.session import cut_lineage, read_table, scratch_path
@@ -415,6 +416,20 @@ def node_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.clustering(_edges(spark, data_dir))
 
 
+FOLLOW_SUGGESTIONS_SQL = """
+WITH l AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
+     c AS (SELECT a.src AS account, b.dst AS suggested, count(*) AS n_common FROM l a JOIN l b ON b.src = a.dst
+           WHERE b.dst <> a.src AND NOT EXISTS (SELECT 1 FROM l x WHERE x.src = a.src AND x.dst = b.dst) GROUP BY ALL)
+SELECT account, suggested, n_common, (row_number() OVER (PARTITION BY account ORDER BY n_common DESC, suggested))::INT AS rank
+FROM c QUALIFY rank <= 10
+"""
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every account the ``k`` accounts that most of those it follows follow, and it does not yet."""
+    return follows.follow_suggestions(_edges(spark, data_dir), k)
+
+
 CRAWLED_EDGES_INGEST_SQL = "SELECT src, dst, count(*)::BIGINT AS weight FROM edges GROUP BY src, dst"
 
 

@@ -167,3 +167,19 @@ def parcel_cleaning_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "parcels-clean")
     clean_parcels(_parcels(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+PARCEL_COLUMN_PROFILE_SQL = """
+WITH u AS (UNPIVOT (SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM parcels) ON COLUMNS(*) INTO NAME column_name VALUE value),
+     v AS (SELECT column_name, nullif(value, '') AS value, count(*) AS n FROM u GROUP BY ALL)
+SELECT column_name, coalesce(sum(n) FILTER (WHERE value IS NULL), 0)::BIGINT AS n_blank, count(value) AS n_distinct,
+       coalesce(sum(n) FILTER (WHERE regexp_full_match(trim(replace(value, ',', '')), '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)')), 0)::BIGINT AS n_numbers,
+       first(value ORDER BY n DESC, value) FILTER (WHERE value IS NOT NULL) AS top_value,
+       coalesce(max(n) FILTER (WHERE value IS NOT NULL), 0)::BIGINT AS top_count
+FROM v GROUP BY column_name
+"""
+
+
+def parcel_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every column of the raw property table holds, to plan its cleaning."""
+    return C.column_profile(_parcels(spark, data_dir))

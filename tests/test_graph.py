@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tabgraph.operators import graph as G
+from tabgraph.operators.follows import follow_suggestions
 
 # (src, dst, weight); node 3 has no out-edge.
 TINY = [(0, 1, 7), (0, 2, 5), (1, 2, 9), (2, 0, 4), (2, 3, 6), (0, 3, 2)]
@@ -183,3 +187,37 @@ def test_clustering_of_small_graphs(spark):
         got = {r["node"]: tuple(r)[1:] for r in G.clustering(edges, most_hubs=1).collect()}
         assert got == {1: (3, 3, 1.0), 2: (3, 3, 1.0), 3: (4, 4, 4 / 6), 4: (2, 1, 1.0), 5: (0, 0, 0.0), 9: (4, 4, 4 / 6)}
     assert G.clustering(edges.limit(0)).count() == 0
+
+
+def test_links_of_a_hub_in_several_groups_change_nothing(tiny):
+    one, many = (G.pagerank_rounds(tiny, [3], links_per_group=n)[3] for n in (100_000, 1))
+    assert by_node(one, "score") == pytest.approx(by_node(many, "score"))
+    assert sorted(map(tuple, G.hop_distances(tiny).collect())) == sorted(map(tuple, G.hop_distances(tiny, links_per_group=1).collect()))
+
+
+def test_pagerank_of_given_nodes_and_of_no_edges(spark, tiny):
+    nodes = spark.createDataFrame([(0,), (1,), (8,)], "node long")
+    got = by_node(G.pagerank(tiny, 1, nodes=nodes), "score")
+    assert got == pytest.approx({0: 0.05, 1: 0.05 + 0.85 / 9, 8: 0.05})
+    assert G.pagerank_settled(tiny.limit(0), 1e-6).count() == G.pagerank_deltas(tiny.limit(0), 2).count() == 0
+
+
+def plain_suggestions(rows, k):
+    follows = {}
+    for a, b in rows:
+        if a != b:
+            follows.setdefault(a, set()).add(b)
+    out = []
+    for a, own in follows.items():
+        counts = Counter(c for b in own for c in follows.get(b, ()) if c != a and c not in own)
+        out += [(a, c, n, rank) for rank, (c, n) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:k], 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("most_paths", [0, 12, None])
+def test_suggestions_through_hubs_and_others(spark, most_paths):
+    random.seed(5)
+    rows = [(random.randrange(40), random.randrange(40)) for _ in range(150)]
+    rows += [(i, 100) for i in range(30)] + [(100, i) for i in range(20, 50)] + [(i, 101) for i in range(15, 40)] + [(101, i) for i in range(5, 45, 3)]  # two hubs
+    got = follow_suggestions(spark.createDataFrame(rows, "src long, dst long"), 4, most_paths)
+    assert sorted(map(tuple, got.collect())) == plain_suggestions(rows, 4)

@@ -14,6 +14,8 @@ REPORTS = [
     (graph_reports, "net_inflow"), (graph_reports, "pagerank_scores"), (graph_reports, "pagerank_top_nodes"),
     (graph_reports, "node_influence_report"), (graph_reports, "ego_network"), (graph_reports, "hop_distances_from_hubs"),
     (graph_reports, "diameter_lower_bound"), (graph_reports, "pagerank_round_deltas"), (graph_reports, "node_clustering"),
+    (graph_reports, "follow_suggestions"), (flights, "airline_delay_like_for_like"), (charts, "patient_pair_separation"),
+    (parcels, "parcel_column_profile"), (bigrams, "bigram_collocations"),
     (flights, "late_flight_counts"), (flights, "top_airlines_by_arrival_delay"), (flights, "airport_airline_pairs"),
     (flights, "arrival_delay_share"), (flights, "flights_enriched"), (flights, "airport_delay_extent"),
     (flights, "airport_airline_delay_matrix"), (flights, "airport_latitude_pairs"), (flights, "farthest_airport_pairs"),
