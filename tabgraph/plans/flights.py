@@ -15,14 +15,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabgraph.operators import relational as R
 from tabgraph.session import read_table, scratch_path
-from tabgraph.sources.current_table import CurrentTable
+from tabgraph.sources.current_table import append_versions, read_current
 from tabgraph.sources.tables import write_bucketed
 
 FLIGHT_SCHEMA = T.StructType(
@@ -282,8 +281,8 @@ def ingest_flights(
     Returns the clean table as stored.
     """
     raw = spark.read.schema(FLIGHT_SCHEMA).parquet(flight_files)
-    # Both outputs come from the checked rows; keep them so the feed is read once.
-    checked = validate_codes(raw, airports, airlines).persist(StorageLevel.MEMORY_AND_DISK)
+    # Checked once for each output: that costs less than keeping the whole feed on the executors.
+    checked = validate_codes(raw, airports, airlines)
     checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
     # Range-partitioned on (date, flight): a busy day spreads over several tasks instead of one,
     # each task writes few date folders, and exact copies meet in one task, so the
@@ -296,7 +295,6 @@ def ingest_flights(
         .distinct()
     )
     clean.write.mode("errorifexists").partitionBy("departure_date").parquet(clean_path)
-    checked.unpersist()
     return spark.read.schema(FLIGHT_SCHEMA).parquet(clean_path).select(*FLIGHT_COLUMNS)
 
 
@@ -339,16 +337,20 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
-def current_flights(spark: SparkSession, path: str) -> CurrentTable:
-    """The current-state flight table stored at ``path``, keyed by ``flight_id``."""
-    return CurrentTable(spark, path, FLIGHT_SCHEMA, "flight_id", FLIGHT_VERSION)
+def current_flights(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of every flight stored at ``path``."""
+    return read_current(spark, path, FLIGHT_SCHEMA, "flight_id", FLIGHT_VERSION)
+
+
+def upsert_flights(feed: DataFrame, path: str) -> DataFrame:
+    """Merge ``feed`` into the flight table at ``path``; returns the current flights."""
+    append_versions(feed.select(*FLIGHT_COLUMNS), path, "flight_id", FLIGHT_VERSION)
+    return current_flights(feed.sparkSession, path)
 
 
 def flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole feed into a new current-state table and read it back."""
-    table = current_flights(spark, scratch_path(spark, "flights-current"))
-    table.upsert(_flights(spark, data_dir).select(*FLIGHT_COLUMNS))
-    return table.read()
+    return upsert_flights(_flights(spark, data_dir), scratch_path(spark, "flights-current"))
 
 
 FLIGHTS_BUCKETED_LAYOUT_SQL = "SELECT * FROM flights"

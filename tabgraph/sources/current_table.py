@@ -1,83 +1,35 @@
-"""A keyed current-state table kept up to date by upserts.
+"""Current-state tables: the newest row of each key, from all versions ever stored.
 
-The table lives in one folder on shared storage:
-
-* ``parts/<name>/`` holds the rows of one upsert, one row per key;
-* ``_commits/<name>/`` is written after the part and makes it count.
-
-Every attempt has a name of its own, so a stop at any point leaves at most a
-part without a commit, which is never read and never in the way of a restart.
-Reading merges the committed parts and keeps, per key, the row greatest by the
-version columns (``max_by`` reduces on the map side, so a key updated very
-often is no hot spot).  The merge does not depend on order, and applying rows
-twice changes nothing, so a replayed or restarted feed needs no bookkeeping.
-
-Once ``MAX_PARTS`` parts are live, an upsert folds them into one.  The fold's
-commit lists the parts it covers, so rows that arrive meanwhile still count.
+New versions are only appended, by a Parquet write or a stream's Parquet sink, and
+reading keeps the newest one of each key.  Rows may arrive in any order, and rows
+stored twice change nothing, so a job that was stopped anywhere is simply run
+again.  When many old versions make reads slow, :func:`rewrite_current` stores
+the current rows as a new table.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabgraph.operators.relational import newest_per_key
 
-MAX_PARTS = 20
-COMMIT_SCHEMA = "name string, covers array<string>"
-
-
-class CurrentTable:
-    """Newest row per ``key`` over all rows ever upserted, stored under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, version: Sequence[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.version = list(version)
 
-    def live_parts(self) -> list[str]:
-        """Names of the committed parts that no fold covers; few, as upserts fold them."""
-        try:
-            commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/_commits/*")
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
-        covered = commits.select(F.explode("covers").alias("name"))
-        return sorted(r["name"] for r in commits.select("name").join(covered, "name", "left_anti").distinct().collect())
+def append_versions(rows: DataFrame, path: str, key: str, version: Sequence[str]) -> None:
+    """Add ``rows`` to the table at ``path``, of each key the newest one only."""
+    newest_per_key(rows, key, version).write.mode("append").parquet(path)
 
-    def _store(self, rows: DataFrame, covers: Sequence[str] = ()) -> None:
-        name = uuid.uuid4().hex
-        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        newest_per_key(typed, self.key, self.version).write.parquet(f"{self.path}/parts/{name}")
-        commit = self.spark.createDataFrame([(name, list(covers))], COMMIT_SCHEMA)
-        commit.coalesce(1).write.json(f"{self.path}/_commits/{name}")
 
-    def _merged(self, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/parts/{p}" for p in parts])
-        return newest_per_key(stored, self.key, self.version)
+def read_current(spark: SparkSession, path: str, schema: T.StructType, key: str, version: Sequence[str]) -> DataFrame:
+    """One row per ``key`` of the table at ``path``: the greatest by the columns ``version``.
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table."""
-        self._store(rows)
-        if len(self.live_parts()) > MAX_PARTS:
-            self.compact()
+    The choice is a partial aggregate, so a key updated very often is no hot spot.
+    """
+    return newest_per_key(spark.read.schema(schema).parquet(path), key, version)
 
-    def read(self) -> DataFrame:
-        """The current table: one row per key, the newest version of it."""
-        return self._merged(self.live_parts())
 
-    def compact(self) -> None:
-        """Fold the live parts into one, so that old versions are no longer read."""
-        parts = self.live_parts()
-        if len(parts) > 1:
-            self._store(self._merged(parts), covers=parts)
+def rewrite_current(current: DataFrame, new_path: str) -> None:
+    """Store the current rows as a table of their own, which later versions can be added to."""
+    current.write.mode("errorifexists").parquet(new_path)

@@ -6,12 +6,13 @@ left off.  Both use ``availableNow`` triggers: each run consumes what has
 arrived and stops, which is how scheduled incremental jobs run; a
 ``processingTime`` trigger turns either into a continuously running job.
 
-* The flight job upserts every micro-batch into a :class:`CurrentTable`
-  keyed by ``flight_id``.  Applying rows twice changes nothing there, so a batch
-  replayed after a failure, or by a new checkpoint, is harmless.  No watermark is used: a late row is never dropped, and the
-  newest-version merge makes arrival order irrelevant.
+* The flight job appends every version to the stored flights, of which reading
+  keeps the newest.  No watermark is used: a late row is never dropped, and
+  arrival order does not matter.
 * The cleaning job applies the row-local recipe and appends to a Parquet
-  folder through the file sink, whose commit log makes output exactly-once.
+  folder.
+
+The commit log of Spark's file sink makes both outputs exactly-once.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from pyspark.sql import types as T
 
 from tabgraph.plans.flights import FLIGHT_SCHEMA, current_flights
 from tabgraph.plans.parcels import clean_parcels
-from tabgraph.sources.current_table import CurrentTable
 
 PARCEL_SCHEMA = T.StructType(
     [T.StructField("parcelid", T.LongType())]
@@ -42,28 +42,22 @@ def _source(spark: SparkSession, folder: str, schema: T.StructType, files_per_ba
     return reader.parquet(folder)
 
 
+def _append(rows: DataFrame, output_path: str, checkpoint_path: str) -> None:
+    """Store the rows that have arrived since the last run, and stop."""
+    sink = rows.writeStream.format("parquet").option("path", output_path).option("checkpointLocation", checkpoint_path)
+    sink.outputMode("append").trigger(availableNow=True).start().awaitTermination()
+
+
 def upsert_flights_stream(
     spark: SparkSession,
     feed_folder: str,
     table_path: str,
     checkpoint_path: str,
     files_per_batch: int | None = None,
-) -> CurrentTable:
-    """Consume the flight files that have arrived and merge them into the current table."""
-    table = current_flights(spark, table_path)
-    feed = _source(spark, feed_folder, FLIGHT_SCHEMA, files_per_batch)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch)
-
-    query = (
-        feed.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return table
+) -> DataFrame:
+    """Consume the flight files that have arrived and return the newest version of every flight."""
+    _append(_source(spark, feed_folder, FLIGHT_SCHEMA, files_per_batch), table_path, checkpoint_path)
+    return current_flights(spark, table_path)
 
 
 def clean_parcels_stream(
@@ -74,17 +68,7 @@ def clean_parcels_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Consume the property files that have arrived, clean them and append the rows to ``output_path``."""
-    records = _source(spark, records_folder, PARCEL_SCHEMA, files_per_batch)
-    query = (
-        clean_parcels(records)
-        .writeStream.format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _append(clean_parcels(_source(spark, records_folder, PARCEL_SCHEMA, files_per_batch)), output_path, checkpoint_path)
     return spark.read.parquet(output_path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tabgraph.plans.graph_reports import crawled_edges_job
 from tabgraph.sources import read_edges, read_glob, read_json, read_packed, write_delimited
-from tabgraph.sources.current_table import CurrentTable
+from tabgraph.sources.current_table import append_versions, read_current, rewrite_current
 from tabgraph.sources.delimited import read_crawled_edges
 from tabgraph.sources.tables import write_bucketed
 
@@ -105,28 +105,16 @@ def test_a_join_reads_stored_buckets_in_place(spark, scratch):
 VERSIONED = T.StructType([T.StructField("id", T.LongType()), T.StructField("at", T.IntegerType()), T.StructField("v", T.StringType())])
 
 
-def test_current_table_is_idempotent_and_order_free(spark, scratch):
-    table = CurrentTable(spark, scratch, VERSIONED, "id", ["at"])
-    assert table.read().count() == 0
+def test_current_table_keeps_the_newest_version_whatever_the_order(spark, scratch):
     newer = spark.createDataFrame([(1, 5, "new"), (2, 1, "only"), (1, 4, "mid")], VERSIONED)
-    older = spark.createDataFrame([(1, 3, "old")], VERSIONED)
+    older = spark.createDataFrame([(1, 3, "old"), (3, None, "undated")], VERSIONED)
     for rows in (newer, older, older):
-        table.upsert(rows)
-    want = [(1, 5, "new"), (2, 1, "only")]
-    assert sorted(tuple(r) for r in table.read().collect()) == want
-    table.compact()
-    assert len(table.live_parts()) == 1 and sorted(tuple(r) for r in table.read().collect()) == want
-    table.upsert(spark.createDataFrame([(2, 2, "later")], VERSIONED))
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 5, "new"), (2, 2, "later")]
-
-
-def test_current_table_survives_a_stop_and_folds_itself(spark, scratch, monkeypatch):
-    monkeypatch.setattr("tabgraph.sources.current_table.MAX_PARTS", 2)
-    # what a stop during the commit leaves: a part without rows that count, and a half-written commit
-    os.makedirs(os.path.join(_local(scratch), "_commits", "stopped", "_temporary", "0"))
-    os.makedirs(os.path.join(_local(scratch), "parts", "stopped"))
-    for at in range(4):
-        again = CurrentTable(spark, scratch, VERSIONED, "id", ["at"])
-        again.upsert(spark.createDataFrame([(at % 2, at, "x")], VERSIONED))
-    assert sorted(tuple(r) for r in again.read().collect()) == [(0, 2, "x"), (1, 3, "x")]
-    assert len(again.live_parts()) <= 2
+        append_versions(rows, scratch, "id", ["at"])
+    current = read_current(spark, scratch, VERSIONED, "id", ["at"])
+    want = [(1, 5, "new"), (2, 1, "only"), (3, None, "undated")]
+    assert sorted(map(tuple, current.collect())) == want
+    # what a stopped write leaves behind does not count
+    os.makedirs(os.path.join(_local(scratch), "_temporary", "0"))
+    rewrite_current(current, f"{scratch}-new")
+    append_versions(spark.createDataFrame([(2, 2, "later")], VERSIONED), f"{scratch}-new", "id", ["at"])
+    assert sorted(map(tuple, read_current(spark, f"{scratch}-new", VERSIONED, "id", ["at"]).collect())) == [want[0], (2, 2, "later"), want[2]]
