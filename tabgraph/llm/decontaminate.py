@@ -2,13 +2,15 @@
 
 Every Arrow batch of documents is a shard.  Its words become numbers, and a
 suffix array sorts the shard's word positions by the text that follows them.
-Each suffix of each benchmark item is then binary-searched in every shard,
-which gives its longest verbatim match and all places where its first
-``window`` words occur.  Documents never leave their task, so nothing is
-shuffled and no passage is too common.
+Each suffix of each benchmark item is then binary-searched in every shard, which gives
+all places where its first ``window`` words occur and the longest verbatim
+match from there.  Documents never leave their task, so nothing is shuffled and no
+passage is too common.
 
-A match can only hold words that some benchmark item has, so the array leaves
-out stretches without enough of them; what it holds is complete.
+Most suffixes of a large benchmark occur nowhere in a shard.  Hashes of the
+documents' windows, looked up among those of the benchmark, tell which can, and only
+those are searched.  The array holds the stretches that such windows cover.  So the
+time for a shard hardly grows with the benchmark.
 
 The benchmark is read in blocks of bounded size.  Each block is broadcast and
 adds its matches to those of the blocks before.
@@ -34,14 +36,18 @@ from tabgraph.session import read_table
 
 WINDOW = 10
 #: Bytes of benchmark text that are broadcast at a time.
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 16 << 20
 #: Words of a shard that are searched at a time; a longer document is one piece.
 PIECE_WORDS = 4_000_000
 
 #: Lower-cases A to Z, keeps digits and all non-ASCII bytes, and makes the rest a space.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
-MATCH_SCHEMA = "item_id string, item_word long, doc_id long, doc_word long, n_words long"
+MATCH = ("doc_word", "n_words", "item_id", "item_word")
+#: Multiplier of the window hashes.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+OVERLAP = "struct<n_words: bigint, hit: array<bigint>, items: array<string>, matches: array<struct<doc_word: bigint, n_words: bigint, item_id: string, item_word: bigint>>>"
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -49,31 +55,36 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()
 
 
-@dataclass
-class TestItems:
-    """Benchmark items as word numbers; 0 is kept for words that no item has."""
+def laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Coded texts one after another, each with a 0 behind it, and where each one starts."""
+    sizes = np.array([len(t) + 1 for t in texts], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    out = np.zeros(int(sizes.sum()), np.uint32)
+    for start, text in zip(starts, texts):
+        out[start : start + len(text)] = text
+    return out, starts
 
-    ids: list[str]
-    words: list[np.ndarray]
-    numbers: dict[bytes, int]
-    window: int
 
-    @classmethod
-    def of(cls, rows: list[tuple[str, bytes | None]], window: int) -> TestItems:
-        numbers: dict[bytes, int] = {}
-        split = [(str(i), words_of(t)) for i, t in rows]
-        split = [(i, w) for i, w in split if w]
-        coded = [np.array([numbers.setdefault(x, len(numbers) + 1) for x in w], ">u4") for _, w in split]
-        return cls([i for i, _ in split], coded, numbers, window)
+def window_hashes(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places from which ``width`` words follow without a 0, and a hash of those words."""
+    size = max(0, len(words) - width + 1)
+    total, whole = np.zeros(size, np.uint64), np.ones(size, bool)
+    for nth in range(width):
+        part = words[nth : nth + size]
+        total = total * FACTOR + part
+        whole &= part != 0
+    places = np.flatnonzero(whole)
+    return places, total[places]
 
-    def windows(self) -> dict[bytes, list[int]]:
-        """Each distinct window with the items that hold it; a short item is one window."""
-        held: dict[bytes, list[int]] = {}
-        for item, words in enumerate(self.words):
-            width = min(self.window, len(words))
-            for key in {words[at : at + width].tobytes() for at in range(len(words) - width + 1)}:
-                held.setdefault(key, []).append(item)
-        return held
+
+@dataclass
+class Windows:
+    """The distinct windows of one width: ``hashes`` ascending, and for each the suffixes that begin with it."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    suffixes: np.ndarray
 
 
 class SuffixArray:
@@ -101,16 +112,53 @@ class SuffixArray:
         low = bisect_left(self.positions, pattern, key=cut)
         return self.positions[low : bisect_right(self.positions, pattern, low, key=cut)]
 
-    def longest(self, pattern: bytes) -> tuple[int, int]:
-        """The longest beginning of ``pattern`` that occurs, in words, and a position of it."""
-        low = bisect_left(self.positions, pattern, key=lambda at: self.data[4 * at : 4 * at + len(pattern)])
-        best = (0, -1)
-        for at in self.positions[max(0, low - 1) : low + 1].tolist():
-            here = self.data[4 * at : 4 * at + len(pattern)]
-            a, b = np.frombuffer(here, ">u4"), np.frombuffer(pattern, ">u4", len(here) // 4)
-            differ = np.flatnonzero(a != b)
-            best = max(best, (int(differ[0]) if len(differ) else len(a), at))
-        return best
+
+@dataclass
+class TestItems:
+    """Benchmark items as word numbers, their sorted suffixes and windows; 0 is kept for words that no item has."""
+
+    ids: list[str]
+    starts: np.ndarray
+    numbers: dict[bytes, int]
+    longest: int
+    array: SuffixArray
+    windows: dict[int, Windows]
+
+    @classmethod
+    def of(cls, rows: list[tuple[str, bytes | None]], window: int) -> TestItems:
+        """An item with fewer words than ``window`` is one window."""
+        numbers: dict[bytes, int] = {}
+        split = [(i, w) for i, t in sorted(rows, key=lambda r: (r[0], r[1] or b"")) if (w := words_of(t))]
+        text, starts = laid_out([np.array([numbers.setdefault(x, len(numbers) + 1) for x in w], np.uint32) for _, w in split])
+        lengths = np.array([len(w) for _, w in split], np.int64)
+        longest = int(lengths.max(initial=1))
+        array, windows = SuffixArray(text, longest), {}
+        for width in sorted({min(window, n) for n in lengths.tolist()}):
+            hashes = np.zeros(len(text), np.uint64)
+            places, own = window_hashes(text, width)
+            hashes[places] = own
+            wanted = np.zeros(len(text), bool)
+            wanted[places if width == window else starts[lengths == width]] = True
+            suffixes = array.positions[wanted[array.positions]]
+            first = np.flatnonzero(np.r_[True, np.diff(hashes[suffixes]) != 0])
+            order = np.argsort(hashes[suffixes[first]], kind="stable")
+            last = np.r_[first[1:], len(suffixes)]
+            windows[width] = Windows(hashes[suffixes[first]][order], first[order], last[order], suffixes)
+        return cls([i for i, _ in split], starts, numbers, longest, array, windows)
+
+    def item(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, positions, side="right") - 1
+
+    def longest_match(self, suffixes: np.ndarray, text: bytes) -> tuple[int, int]:
+        """Of the sorted ``suffixes``, how many words the one that agrees longest with ``text`` shares with it, and where it is."""
+        data, size = self.array.data, len(text)
+        low = bisect_left(suffixes, text, key=lambda at: data[4 * at : 4 * at + size])
+        best = (0, 0)
+        for at in suffixes[max(0, low - 1) : low + 1].tolist():
+            here = data[4 * at : 4 * at + size]
+            differ = np.flatnonzero(np.frombuffer(here, ">u4") != np.frombuffer(text, ">u4", len(here) // 4))
+            best = max(best, (int(differ[0]) if len(differ) else len(here) // 4, -at))
+        return best[0], -best[1]
 
 
 class Shard:
@@ -118,34 +166,57 @@ class Shard:
 
     def __init__(self, coded: list[np.ndarray], items: TestItems):
         self.lengths = np.array([len(c) for c in coded], np.int64)
-        self.starts = np.cumsum(self.lengths + 1) - self.lengths - 1  # a 0 follows each text
-        text = np.zeros(int((self.lengths + 1).sum()), np.uint32)
-        for start, words in zip(self.starts, coded):
-            text[start : start + len(words)] = words
-        shortest = min((min(items.window, len(w)) for w in items.words), default=1)
-        edges = np.flatnonzero(np.diff(np.r_[0, text != 0, 0]))
-        runs = edges.reshape(-1, 2)
-        runs = runs[runs[:, 1] - runs[:, 0] >= shortest]
-        sizes = runs[:, 1] - runs[:, 0] + 1  # with the 0 after it
-        shift = np.repeat(runs[:, 0] - np.cumsum(sizes) + sizes, sizes)
-        self.origin = np.arange(len(shift)) + shift
-        self.array = SuffixArray(text[self.origin], max((len(w) for w in items.words), default=1))
+        text, self.starts = laid_out(coded)
+        change, self.sought = np.zeros(len(text) + 1, np.int64), []
+        for width, windows in items.windows.items():
+            places, hashes = window_hashes(text, width)
+            known = windows.hashes[np.minimum(np.searchsorted(windows.hashes, hashes), len(windows.hashes) - 1)] == hashes
+            places, hashes = places[known], np.unique(hashes[known])
+            change[places] += 1
+            change[places + width] -= 1
+            for low, high in zip(np.searchsorted(windows.hashes, hashes), np.searchsorted(windows.hashes, hashes, side="right")):
+                self.sought += [(width, windows.suffixes[windows.first[i] : windows.last[i]]) for i in range(low, high)]
+        runs = np.flatnonzero(np.diff(np.r_[0, np.cumsum(change[:-1]) > 0, 0])).reshape(-1, 2)
+        sizes = runs[:, 1] - runs[:, 0] + 1  # with a 0 after it
+        ends = np.cumsum(sizes)
+        self.origin = np.arange(sizes.sum()) + np.repeat(runs[:, 0] - ends + sizes, sizes)
+        words = text[self.origin]
+        words[ends - 1] = 0
+        self.ends, self.array = ends - 1, SuffixArray(words, int(min(sizes.max(initial=1), items.longest)))
 
     def document(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, positions, side="right") - 1
 
-    def hits(self, items: TestItems, windows: dict[bytes, list[int]]) -> tuple[np.ndarray, list[set[int]]]:
-        """Which words (by position) lie in an occurrence of a window, and each document's items."""
+    def search(self, items: TestItems) -> tuple[np.ndarray, list[set[int]], list[list[tuple]]]:
+        """Which words (by position) lie in an occurrence of a window, and each document's items and matches.
+
+        The matches of a document ``(first word, words, item, first word there)`` hold all words hit: each is the
+        longest from its place on, and the next one begins with the first window that reaches beyond it.
+        """
         change = np.zeros(int((self.lengths + 1).sum()) + 1, np.int64)
         found: list[set[int]] = [set() for _ in self.lengths]
-        for key, holders in windows.items():
-            at = self.origin[self.array.range(key)]
-            if len(at):
-                np.add.at(change, at, 1)
-                np.add.at(change, at + len(key) // 4, -1)
-                for doc in np.unique(self.document(at)).tolist():
-                    found[doc].update(holders)
-        return np.cumsum(change[:-1]) > 0, found
+        held: dict[int, tuple[int, np.ndarray]] = {}
+        for width, suffixes in self.sought:
+            first = 4 * int(suffixes[0])
+            places = self.array.range(items.array.data[first : first + 4 * width])
+            at = self.origin[places]
+            change[at] += 1
+            change[at + width] -= 1
+            holders = np.unique(items.item(suffixes)).tolist() if len(at) else []
+            for doc in np.unique(self.document(at)).tolist():
+                found[doc].update(holders)
+            held.update(dict.fromkeys(places.tolist(), (width, suffixes)))
+        matches: list[list[tuple]] = [[] for _ in self.lengths]
+        reached = 0
+        for place in sorted(held):
+            width, suffixes = held[place]
+            if place + width > reached:
+                end = min(int(self.ends[np.searchsorted(self.ends, place)]), place + items.longest)
+                length, there = items.longest_match(suffixes, self.array.data[4 * place : 4 * end])
+                doc, item = int(self.document(self.origin[place])), int(items.item(there))
+                matches[doc].append((int(self.origin[place] - self.starts[doc]), length, items.ids[item], int(there - items.starts[item])))
+                reached = place + length
+        return np.cumsum(change[:-1]) > 0, found, matches
 
 
 def _shards(texts: Iterator[bytes | None], items: TestItems) -> Iterator[Shard]:
@@ -176,12 +247,12 @@ def benchmark_blocks(benchmark: DataFrame, window: int = WINDOW, block_bytes: in
 
 
 def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, name: str = "overlap") -> DataFrame:
-    """``docs`` with a column ``name``: word count, spans of words hit, and the ids of the items found.
+    """``docs`` with a column ``name``: word count, spans of words hit, ids of the items found and longest matches.
 
     All columns stay, so a caller can report on the documents or drop the
     affected ones without a join.
     """
-    out = docs.withColumn(name, F.lit(None).cast("struct<n_words: bigint, hit: array<bigint>, items: array<string>>"))
+    out = docs.withColumn(name, F.lit(None).cast(OVERLAP))
     for block in benchmark_blocks(benchmark, window):
         out = out.mapInArrow(_add_overlap(docs.sparkSession.sparkContext.broadcast(block), docs.columns.index("text")), out.schema)
     return out
@@ -190,20 +261,20 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, na
 def _add_overlap(shared, text: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
-        windows = items.windows()
         for batch in batches:
             before, made = batch.column(batch.num_columns - 1), []
             for shard in _shards(each_text(batch.column(text)), items):
-                hit, found = shard.hits(items, windows)
-                for start, length, held in zip(shard.starts, shard.lengths, found):
-                    old = before[len(made)].as_py() or {"hit": [], "items": []}
+                hit, found, matches = shard.search(items)
+                for start, length, held, own in zip(shard.starts, shard.lengths, found, matches):
+                    old = before[len(made)].as_py() or {"hit": [], "items": [], "matches": []}
                     spans = old["hit"]
                     if held:
                         now = hit[start : start + length]
                         for a, b in zip(spans[::2], spans[1::2]):
                             now[a:b] = True
                         spans = np.flatnonzero(np.diff(np.r_[0, now, 0])).tolist()
-                    made.append({"n_words": int(length), "hit": spans, "items": sorted({*old["items"], *(items.ids[i] for i in held)})})
+                    listed = sorted([*map(tuple, map(dict.values, old["matches"])), *own])
+                    made.append({"n_words": int(length), "hit": spans, "items": sorted({*old["items"], *(items.ids[i] for i in held)}), "matches": [dict(zip(MATCH, m)) for m in listed]})
             columns = [*batch.columns[:-1], pa.array(made, before.type)]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
@@ -211,37 +282,12 @@ def _add_overlap(shared, text: int):
 
 
 def longest_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The longest verbatim match of every benchmark suffix in every shard, with its location.
+    """Where documents repeat the benchmark: ``(doc_id, doc_word, n_words, item_id, item_word)``, words counted from 0.
 
-    ``item_word`` and ``doc_word`` count words from 0.  Matches shorter than
-    ``window`` words (or than the whole item, if that is shorter) are left out.
+    Together the matches of a document hold all its words that lie in a window of an item.  Each is the
+    longest from its place on.  A passage that several items share is listed with one of them.
     """
-    found = None
-    for block in benchmark_blocks(benchmark, window):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-        part = docs.select("doc_id", "text").mapInArrow(_longest(shared), MATCH_SCHEMA)
-        found = part if found is None else found.unionByName(part)
-    return found
-
-
-def _longest(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = shared.value
-        for batch in batches:
-            first, rows = 0, []
-            for shard in _shards(each_text(batch.column(1)), items):
-                for item, words in zip(items.ids, items.words):
-                    for at in range(len(words)):
-                        length, place = shard.array.longest(words[at:].tobytes())
-                        if length >= min(items.window, len(words)):
-                            doc = int(shard.document(shard.origin[place]))
-                            rows.append((item, at, batch.column(0)[first + doc].as_py(), int(shard.origin[place] - shard.starts[doc]), length))
-                first += len(shard.lengths)
-            if rows:
-                kinds = [pa.string(), *[pa.int64()] * 4]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["item_id", "item_word", "doc_id", "doc_word", "n_words"])
-
-    return run
+    return find_overlap(docs.select("doc_id", "text"), benchmark, window).select("doc_id", F.inline("overlap.matches"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -263,4 +309,5 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
+        "matches",
     )

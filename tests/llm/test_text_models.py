@@ -28,8 +28,8 @@ def test_benchmark_passages_are_found_with_their_place(spark):
     assert [(r["doc_id"], r["seen"]["n_words"], r["seen"]["hit"], r["seen"]["items"]) for r in found.collect()] == [
         (1, 14, [1, 13], ["a"]), (2, 3, [], []), (3, 0, [], []), (4, 4, [1, 3], ["b"]), (4, 8, [], []),
     ]
-    best = [tuple(r) for r in decontaminate.longest_matches(docs, items).where("item_id = 'a'").orderBy("item_word").collect()]
-    assert best == [("a", 0, 1, 1, 12), ("a", 1, 1, 2, 11), ("a", 2, 1, 3, 10)]
+    best = decontaminate.longest_matches(docs, items).collect()
+    assert sorted(map(tuple, best)) == [(1, 1, 12, "a", 0), (4, 1, 2, "b", 0)]
     clean = decontaminate.drop_contaminated(docs, items)
     assert clean.columns == docs.columns and sorted(r["doc_id"] for r in clean.collect()) == [2, 3, 4]
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == 5
@@ -45,6 +45,34 @@ def test_blocks_of_the_benchmark_add_up(spark, monkeypatch):
     assert (row["hit"], row["items"]) == ([0, 3, 4, 6], ["x", "y", "z"])
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 60])
+def test_overlap_equals_a_plain_search(spark, monkeypatch, block_bytes):
+    blocks = decontaminate.benchmark_blocks
+    monkeypatch.setattr(decontaminate, "benchmark_blocks", lambda b, w: blocks(b, w, block_bytes))
+    random.seed(8)
+    items = {f"i{n}": random.choices("abcdé", k=random.randrange(0, 12)) for n in range(25)}
+    docs = {n: random.choices("abcdéx", k=random.randrange(0, 60)) + random.choice(list(items.values())) * 2 for n in range(60)}
+    tables = [spark.createDataFrame([(k, " ".join(v)) for k, v in rows.items()], f"{key}, text string") for rows, key in ((docs, "doc_id long"), (items, "item_id string"))]
+    got = {r["doc_id"]: r["overlap"] for r in decontaminate.find_overlap(*tables, 4).collect()}
+    for doc, words in docs.items():
+        hit, held = set(), set()
+        for item, own in items.items():
+            width = min(4, len(own))
+            for at in range(len(own) - width + 1 if own else 0):
+                for place in range(len(words) - width + 1):
+                    if words[place : place + width] == own[at : at + width]:
+                        hit |= set(range(place, place + width))
+                        held.add(item)
+        assert {x for a, b in zip(got[doc]["hit"][::2], got[doc]["hit"][1::2]) for x in range(a, b)} == hit and got[doc]["items"] == sorted(held)
+        assert {x for m in got[doc]["matches"] for x in range(m["doc_word"], m["doc_word"] + m["n_words"])} == hit
+        for m in got[doc]["matches"]:
+            own, place, length = items[m["item_id"]][m["item_word"] :], m["doc_word"], m["n_words"]
+            assert own[:length] == words[place : place + length]
+            longer = words[place : place + length + 1]
+            if block_bytes > 1000 and len(longer) > max(4, length):
+                assert not any(v[i : i + length + 1] == longer for v in items.values() for i in range(len(v)))
+
+
 def test_quality_keeps_prose_and_drops_noise(spark, small_dir):
     labels = spark.read.parquet(os.path.join(small_dir, "labels.parquet"))
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
