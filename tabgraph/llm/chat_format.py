@@ -5,65 +5,58 @@ start on are the prompt and are rendered once.  What follows is the completion
 of each side, as pieces of text with a flag that tells whether to learn them:
 only what the assistant says is learned, not role headers or other turns.
 
-Everything is made of DataFrame functions.  A conversation of any length is
-split into parts of ``PART_TURNS`` turns, so none has to fit into one row;
-ordinary conversations are one part.  A part in which turn numbers repeat so
-often that it has more turns than that is split again into sections.
+Everything is made of DataFrame functions.  Each pair is one example in one row, as
+trainers read it, so a task holds one pair of conversations at a time.
 
 Defined results: a null text is empty and a null role is ``user``; equal rows
 for one turn count once, and different ones all stay, ordered by role and text;
 turns without a number come first; a turn that only one side has differs; two
-equal conversations are all prompt with empty completions; role markers inside a
-text are broken up so that they cannot pass for turns.
+equal conversations are all prompt with empty completions; turn markers inside a
+text or role are broken up, and line breaks in a role are spaces, so that neither can
+pass for a turn; rows without a ``pair_id`` form a pair; other columns are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PART_TURNS = 64
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
 
 
 def _turns(df: DataFrame, side: str) -> DataFrame:
-    said = F.struct(F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turn = F.col("turn").cast("long")
-    return df.select("pair_id", F.floor(turn / PART_TURNS).alias("part"), turn.alias("turn"), F.lit(side).alias("side"), said.alias("said"))
+    said = F.struct(F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    return df.select("pair_id", F.lit(side).alias("side"), said.alias("said"))
+
+
+def _harmless(text: Column) -> Column:
+    """``text`` without anything that reads as a marker."""
+    return F.replace(text, F.lit("<|im_"), F.lit("< |im_"))
 
 
 def _pieces(said: Column) -> Column:
     """A turn as two pieces: its header, and its text with the end marker."""
-    text = F.replace(said["text"], F.lit("<|im_"), F.lit("< |im_"))
-    header = F.struct(F.concat(F.lit(START), said["role"], F.lit("\n")).alias("text"), F.lit(False).alias("learn"))
-    body = F.struct(F.concat(text, F.lit(f"{END}\n")).alias("text"), (said["role"] == LEARNED_ROLE).alias("learn"))
+    role = F.translate(_harmless(said["role"]), "\r\n", "  ")
+    header = F.struct(F.concat(F.lit(START), role, F.lit("\n")).alias("text"), F.lit(False).alias("learn"))
+    body = F.struct(F.concat(_harmless(said["text"]), F.lit(f"{END}\n")).alias("text"), (said["role"] == LEARNED_ROLE).alias("learn"))
     return F.array(header, body)
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Preference examples from two tables ``(pair_id, turn, role, text)``.
+    """One preference example per pair, from two tables ``(pair_id, turn, role, text)``.
 
-    Returns ``(pair_id, part, section, prompt, chosen, rejected)``; the completions
-    are arrays of ``(text, learn)`` whose texts, joined, follow the prompt.
+    Returns ``(pair_id, prompt, chosen, rejected)``; the completions are arrays of
+    ``(text, learn)`` whose texts, joined, follow the prompt.
     """
-    both = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected")).repartition("pair_id", "part").distinct()
-    within_turn = Window.partitionBy("pair_id", "part", "turn", "side").orderBy("said")
-    sides = [F.min(F.when(F.col("side") == side, F.col("said"))).alias(side) for side in ("chosen", "rejected")]
-    turns = both.withColumn("nth", F.row_number().over(within_turn)).groupBy("pair_id", "part", "turn", "nth").agg(*sides)
-    turns = turns.withColumn("place", F.row_number().over(Window.partitionBy("pair_id", "part").orderBy("turn", "nth")) - 1)
-    at = F.struct("part", "place")
-    parting = turns.where(~F.col("chosen").eqNullSafe(F.col("rejected"))).groupBy("pair_id").agg(F.min(at).alias("parting"))
-    turns = turns.join(parting.withColumnRenamed("pair_id", "_pair"), F.col("pair_id").eqNullSafe(F.col("_pair")), "left")
-    shared = F.col("parting").isNull() | (at < F.col("parting"))
-    section = F.floor(F.col("place") / PART_TURNS).alias("section")
-    rows = turns.select("pair_id", "part", section, F.struct("place", shared.alias("shared"), "chosen", "rejected").alias("t"))
-    parts = rows.groupBy("pair_id", "part", "section").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    both = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected")).distinct()
+    sides = [F.sort_array(F.collect_list(F.when(F.col("side") == side, F.col("said")))).alias(side) for side in ("chosen", "rejected")]
+    pairs = both.groupBy("pair_id").agg(*sides)
+    parting = F.transform(F.arrays_zip("chosen", "rejected"), lambda t, i: F.when(~t["chosen"].eqNullSafe(t["rejected"]), i))
+    pairs = pairs.withColumn("shared", F.coalesce(F.array_min(parting), F.size("chosen")))
 
     def completion(side: str) -> Column:
-        own = F.filter("turns", lambda t: ~t["shared"] & t[side].isNotNull())
-        return F.flatten(F.transform(own, lambda t: _pieces(t[side]))).alias(side)
+        return F.flatten(F.transform(F.slice(side, F.col("shared") + 1, F.size(side)), _pieces)).alias(side)
 
-    prompt = F.flatten(F.transform(F.filter("turns", lambda t: t["shared"]), lambda t: _pieces(t["chosen"])))
-    text = F.array_join(F.transform(prompt, lambda p: p["text"]), "").alias("prompt")
-    return parts.select("pair_id", "part", "section", text, completion("chosen"), completion("rejected"))
+    prompt = F.flatten(F.transform(F.slice("chosen", F.lit(1), F.col("shared")), _pieces))
+    return pairs.select("pair_id", F.array_join(prompt["text"], "").alias("prompt"), completion("chosen"), completion("rejected"))

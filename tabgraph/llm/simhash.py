@@ -26,12 +26,12 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgraph.llm.texts import map_texts
+from tabgraph.llm.texts import fresh_name, map_texts
 from tabgraph.operators.components import connected_components
-from tabgraph.session import cut_lineage, read_table
+from tabgraph.session import cut_lineage, read_table, stored
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -173,29 +173,39 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return dealt.mapInArrow(_links_of_sorted_shards(radius), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``(doc_id, print, component_id)`` for each row: the fingerprint and the group's smallest ``doc_id``."""
+def _lowest_in_group(docs: DataFrame, keep: list[str], rank: Column, shingle_words: int, radius: int) -> DataFrame:
+    """The columns ``keep`` of each row with its fingerprint ``print`` and the least ``rank`` of its near-duplicate group."""
 
     def fingerprints():
         return lambda texts: ((fingerprint(text, shingle_words),) for text in texts)
 
-    prints = cut_lineage(map_texts(docs, ["doc_id"], fingerprints, {"print": "long"}))
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+    prints = cut_lineage(map_texts(docs, keep, fingerprints, {"print": "long"}))
+    firsts = prints.groupBy("print").agg(F.min(rank).alias("first"))
     components = connected_components(fingerprint_links(firsts.select("print"), radius), "a", "b")
     grouped = firsts.join(components, firsts["print"] == components["node"], "left")
     grouped = cut_lineage(grouped.select("print", "first", F.coalesce("component", "print").alias("component")))
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(grouped.join(smallest, "component").select("print", "component_id"), "print")
+    lowest = grouped.groupBy("component").agg(F.min("first").alias("lowest"))
+    return prints.join(grouped.join(lowest, "component").select("print", "lowest"), "print")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """``(doc_id, print, component_id)`` for each row: the fingerprint and the group's smallest ``doc_id``."""
+    found = _lowest_in_group(docs, ["doc_id"], F.col("doc_id"), shingle_words, radius)
+    return found.select("doc_id", "print", F.col("lowest").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each near-duplicate group, with all its columns.
+    """One row of each near-duplicate group, with all its columns: the one with the smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` stay or go together.
+    Rows are told apart by numbers that are stored with them, so rows that share a
+    ``doc_id`` or have none are judged like others.  A row without one stays only if no row of its group has one.
     """
-    found = near_duplicates(docs, shingle_words, radius)
-    stay = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_stays"))
-    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["_stays"]), "left_semi")
+    row = fresh_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col(row).alias("row"))
+    found = _lowest_in_group(rows, ["doc_id", row], rank, shingle_words, radius)
+    dropped = stored(found.where(F.col(row) != F.col("lowest.row")).select(row), "near-duplicates")
+    return rows.join(dropped, row, "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

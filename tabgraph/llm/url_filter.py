@@ -2,18 +2,22 @@
 
 Rules allow or block a host with all its subdomains, and the longest fitting
 rule decides.  Other pages get the verdict of their host.  Hosts are linked
-where a page of one links to the other, and each host with its parent domain.
-Trust goes along the links from hosts whose pages the rules allow, and distrust
-against them from hosts whose pages they block: who links to blocked hosts is
-suspect, and who is linked from trusted ones is not.  A host's distrust is the
-damped chance that its links to other hosts lead to a blocked page, its trust
-the chance that the links to it come from an allowed one.  So neither fades
-because a blocked host has many other links, or a host many links to itself, and
-a rule for a small part of a host doesn't condemn the rest.  A host is blocked
-when its distrust exceeds its trust by ``threshold``.
+where a page of one links to the other; names that look alike link nothing, so
+neighbours under a public suffix don't judge each other.
+
+Trust is a personalised PageRank: it starts at hosts whose pages the rules allow, and
+each host passes it on along its outward links, in equal parts.  Distrust goes against the links from
+hosts whose pages the rules block.  It is the damped chance that a host's links
+lead to a blocked page: each link adds its part of the host's own links, so a
+blocked host condemns all who link to it much, however many they are.  Linked hosts
+without pages are judged by the rule for their root.  Links within a host don't count, and a rule for a small part of a host doesn't condemn the
+rest.  Scores are final when a round changes none by more than ``TOLERANCE``.  A host
+is blocked when its distrust exceeds its trust by ``threshold``.
 
 The graph has one weighted row per pair of hosts, made with partial sums, so a
-host with a third of all pages is no heavier than others.
+host with a third of all pages is no heavier than others.  Only hosts that links
+reach have scores; their table is joined by its measured size, and adaptive
+execution splits a host with very many pages.
 
 Defined results: a URL that is null or has no ``://`` has an empty host and path
 and is allowed; a page without HTML has no links; repeated rows are judged alike.
@@ -26,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgraph.session import cut_lineage, read_table
+from tabgraph.session import read_table, stored
 
 #: Host, path and verdict.  A rule fits its host and all subdomains when the URL's path starts with the rule's.
 RULES = (
@@ -36,7 +40,7 @@ RULES = (
     ("org", "/fr/", "allow"),
 )
 DAMPING = 0.85
-ROUNDS = 12
+TOLERANCE = 1e-4
 THRESHOLD = 0.5
 
 
@@ -62,42 +66,39 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """``(src, dst, n)``: links between different hosts from ``pages(host, html)``, and between each host and its parent domain."""
+    """``(src, dst, n)``: how often pages of one host link to another, from ``pages(host, html)``."""
     targets = F.regexp_extract_all("html", F.lit(r"""(?i)\shref\s*=\s*["']?([^"'\s>]+)"""), 1)
     absolute = F.filter(targets, lambda x: x.rlike("^(?i:https?:)?//"))
-    hosts = F.transform(absolute, lambda x: F.when(x.startswith("//"), F.concat(F.lit("http:"), x)).otherwise(x))
-    links = pages.select("host", F.explode(hosts).alias("url")).select(F.col("host").alias("src"), host_of(F.col("url")).alias("dst"), F.lit(1).alias("n"))
-    counted = cut_lineage(links.groupBy("src", "dst").agg(F.sum("n").alias("n")))
-    names = counted.select(F.explode(F.array("src", "dst")).alias("src")).unionByName(pages.select(F.col("host").alias("src"))).distinct()
-    parents = names.withColumn("dst", F.regexp_replace("src", r"^[^.]*\.", "")).where("src != dst AND dst LIKE '%.%'")
-    both = parents.unionByName(parents.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).withColumn("n", F.lit(1))
-    return counted.unionByName(both).groupBy("src", "dst").agg(F.sum("n").alias("n")).where("src != '' AND dst != '' AND src != dst")
+    hosts = F.transform(absolute, lambda x: host_of(F.when(x.startswith("//"), F.concat(F.lit("http:"), x)).otherwise(x)))
+    links = pages.select(F.col("host").alias("src"), F.explode(hosts).alias("dst")).where("src != '' AND dst != '' AND src != dst")
+    return links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """``(host, trust, distrust)`` as the links bring them from ``seeds(host, trusted, blocked)``.
 
-    Trust follows ``links``; distrust goes the other way.  The judged share of a
-    seed's pages passes on its verdict in full, the rest what its own links bring.
+    The judged share of a seed's pages passes on its verdict in full, the rest what its own links bring.
     """
-    ways = links.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to"), "n").unionByName(
-        links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to"), "n")
+    out = links.groupBy("src").agg((F.sum("n") / damping).alias("total"))
+    links = links.join(out, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("share"))
+    ways = links.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to"), "share").unionByName(
+        links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to"), "share")
     )
-    sums = ways.groupBy("kind", "to").agg((F.sum("n") / damping).alias("total"))
     open_part = seeds.select(F.col("host").alias("to"), (1 - F.col("trusted") - F.col("blocked")).alias("open"))
-    ways = ways.join(sums, ["kind", "to"]).join(open_part, "to", "left")
-    ways = cut_lineage(ways.select("kind", "host", "to", (F.col("n") / F.col("total")).alias("share"), F.coalesce("open", F.lit(1.0)).alias("open")))
+    ways = stored(ways.join(open_part, "to", "left").withColumn("open", F.coalesce("open", F.lit(1.0))), "ways")
     start = seeds.select("host", F.expr("stack(2, 'trust', trusted, 'distrust', blocked) AS (kind, score)")).where("score > 0")
-    start = cut_lineage(start.select("kind", "host", F.col("score").cast("double").alias("score")))
+    start = stored(start.select("kind", "host", F.col("score").cast("double").alias("score")), "seeds")
 
     def moved(scores: DataFrame, share: Column) -> DataFrame:
         return scores.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * share).alias("score"))
 
-    scores = start
-    for step in range(1, rounds):
-        scores = moved(scores, F.col("share") * F.col("open")).unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % 4 == 0:
-            scores = cut_lineage(scores)
+    scores, change = start, 1.0
+    while change > tolerance:
+        own = scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("old"))
+        parts = moved(scores, F.col("share") * F.col("open")).unionByName(start).unionByName(own, allowMissingColumns=True)
+        now = stored(parts.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.coalesce(F.sum("old"), F.lit(0.0)).alias("old")), "trust")
+        change = now.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
+        scores = now.drop("old")
     return moved(scores, F.col("share")).groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")])
 
 
@@ -105,9 +106,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     """``(page_id, host, path, rule, verdict, trust, distrust)`` for each row of ``pages(page_id, url, html)``."""
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = judged.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
+    links = stored(host_links(pages.select(host_of(F.col("url")).alias("host"), "html")), "host-links")
     share = [F.avg((F.coalesce(F.col("found.verdict"), F.lit("")) == v).cast("double")).alias(k) for v, k in (("allow", "trusted"), ("block", "blocked"))]
     seeds = judged.where("host != ''").groupBy("host").agg(*share)
-    scores = spread(host_links(pages.select(host_of(F.col("url")).alias("host"), "html")), seeds)
+    unseen = links.select(F.col("dst").alias("host")).distinct().join(seeds, "host", "left_anti")
+    unseen = unseen.withColumn("found", fitting_rule(F.col("host"), F.lit("/"), rules)).groupBy("host").agg(*share)
+    scores = stored(spread(links, seeds.unionByName(unseen)), "host-scores")
     by_host = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
     return judged.join(scores, "host", "left").select(
         "page_id", "host", "path", "found.rule", F.coalesce("found.verdict", by_host).alias("verdict"), "trust", "distrust"

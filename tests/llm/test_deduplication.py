@@ -90,6 +90,10 @@ def test_near_duplicates_keep_the_smallest_id(spark, docs):
     found = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(near).collect()}
     assert found == {1: 1, 6: 1, 10: 10}
     assert simhash.drop_near_duplicates(docs).columns == docs.columns
+    other = " ".join(f"v{i}" for i in range(400))
+    odd = [(None, text, 1), (7, text + " end", 2), (7, text, 3), (7, text, 3), (9, text, 4), (None, other, 5), (None, other, 5), (7, "third text", 6)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(odd, "doc_id long, text string, row int")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].split()[0]) for r in kept) == [(0, "v0"), (7, "third"), (7, "w0")]
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == exact_dedup.drop_exact_duplicates(docs.limit(0)).count() == 0
 
 
