@@ -41,7 +41,7 @@ WHITE_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]
 #: Words whose tokens a Python worker remembers between texts and tasks, which bounds its memory.
 REMEMBERED = 500_000
 #: Texts are encoded together until they have so many bytes.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def byte_letters() -> list[str]:
