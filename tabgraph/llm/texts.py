@@ -1,7 +1,7 @@
 """Running a Python function over a text column in Arrow batches, one text at a time.
 
-Tasks hold one Arrow batch and the working memory of one text, so a task's
-memory does not grow with the table.  Functions get the text as UTF-8 bytes,
+Tasks hold one Arrow batch and the results of about ``SLICE_BYTES`` of text, so a
+task's memory does not grow with the table.  Functions get the text as UTF-8 bytes,
 or ``None`` for a null text.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StringType, StructType
 
+#: Results are handed on after about so many bytes of text.
+SLICE_BYTES = 4 << 20
 #: The types a function may return, by name, for Spark and for Arrow.
 TYPES = {
     "long": (LongType(), pa.int64()),
@@ -39,6 +41,19 @@ def each_text(column: pa.Array) -> Iterator[bytes | None]:
         yield value.as_py()
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``SLICE_BYTES``.
+
+    Afterwards memory that is no longer used goes back to the system, because
+    the same Python worker runs the tasks of later stages.
+    """
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(df: DataFrame, keep: Sequence[str], start: Callable, fields: dict[str, str], text: str = "text") -> DataFrame:
     """The columns ``keep`` plus a tuple of new values for each row.
 
@@ -53,7 +68,7 @@ def map_texts(df: DataFrame, keep: Sequence[str], start: Callable, fields: dict[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = start()
-        for batch in batches:
+        for batch in slices(batches):
             made = list(judge(each_text(batch.column(len(keep)))))
             values = zip(*made) if made else [[] for _ in kinds]
             arrays = [pa.array(list(v), kind) for v, kind in zip(values, kinds)]
@@ -71,7 +86,7 @@ def filter_texts(df: DataFrame, start: Callable, text: str = "text") -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = start()
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.filter(pa.array([bool(wanted(x)) for x in each_text(batch.column(at))], pa.bool_()))
 
     return df.mapInArrow(run, df.schema)
