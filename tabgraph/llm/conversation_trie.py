@@ -211,7 +211,7 @@ def _add_up(heads: DataFrame, below: DataFrame) -> DataFrame:
     branches = below.select(F.col("up").alias("name"), "conv_id", "n_convs", F.lit(1).alias("n_children"), "n_leaves", "saved_tokens")
     sums = [F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")]
     totals = branches.unionByName(ended).groupBy("name").agg(F.min("conv_id").alias("conv_id"), *sums)
-    chain =heads.select("name", "depth", "shared", "sizes", "up", "ends").join(totals, "name").withColumn("at", F.explode(F.sequence("depth", "shared")))
+    chain = heads.select("name", "depth", "shared", "sizes", "up", "ends").join(totals, "name").withColumn("at", F.explode(F.sequence("depth", "shared")))
     lowest, top = F.col("at") == F.col("shared"), F.col("at") == F.col("depth")
     first = F.greatest("at", F.lit(1))  # the root has no text
     later = F.aggregate(F.slice("sizes", first, F.col("shared") - first + 1), F.lit(0).cast("long"), lambda a, x: a + x)
