@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tabgraph.functions.scalars import classify_bands
 from tabgraph.operators import graph as G
 from tabgraph.operators import follows
+from tabgraph.operators.communities import communities
 from tabgraph.operators.components import connected_components
 from tabgraph.operators.relational import ordered_positions
 from tabgraph.session import cut_lineage, read_table, scratch_path
@@ -430,6 +431,11 @@ def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return follows.follow_suggestions(_edges(spark, data_dir), k)
 
 
+def follow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community of every account, with its size and the account's links inside and outside it."""
+    return communities(_edges(spark, data_dir))
+
+
 CRAWLED_EDGES_INGEST_SQL = "SELECT src, dst, count(*)::BIGINT AS weight FROM edges GROUP BY src, dst"
 
 
