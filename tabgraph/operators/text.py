@@ -19,6 +19,8 @@ from tabgraph.functions.scalars import ascii_lower
 
 # A token: a run of lower-case ASCII letters, digits or non-ASCII characters.
 TOKEN_PATTERN = r"[a-z0-9\P{ASCII}]+"
+#: Postings in a block of a stored index, which one task sorts.
+BLOCK_ROWS = 250_000
 
 
 def build_postings(docs: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
@@ -38,12 +40,14 @@ def build_postings(docs: DataFrame, id_col: str = "id", text_col: str = "text")
 def write_index(postings: DataFrame, path: str, blocks: int | None = None) -> None:
     """Store postings under ``path``, ordered by term and cut into ``blocks`` of about equal size.
 
-    A frequent term fills several blocks.  The directory, one row per block with its
-    first and last term, tells a search which blocks to read.
+    Without a number, there are as many blocks as keep each at about ``BLOCK_ROWS``
+    postings, so a task needs no more memory for a larger index.  A frequent term
+    fills several blocks.  The directory, one row per block with its first and last
+    term, tells a search which blocks to read.
     """
     order = ["term", "id", "pos"]
-    parts = [blocks] if blocks else []
-    ordered = postings.repartitionByRange(*parts, *order).sortWithinPartitions(*order).withColumn("block", F.spark_partition_id())
+    blocks = blocks or postings.count() // BLOCK_ROWS + 1
+    ordered = postings.repartitionByRange(blocks, *order).sortWithinPartitions(*order).withColumn("block", F.spark_partition_id())
     ordered.write.mode("errorifexists").partitionBy("block").parquet(f"{path}/postings")
     kept = postings.sparkSession.read.parquet(f"{path}/postings")
     kept.groupBy("block").agg(F.min("term").alias("first"), F.max("term").alias("last")).write.parquet(f"{path}/directory")

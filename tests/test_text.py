@@ -40,6 +40,14 @@ def test_a_search_reads_the_blocks_of_its_words(spark, scratch):
     assert "block" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_a_larger_index_has_more_blocks_not_larger_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(X, "BLOCK_ROWS", 50)
+    docs = [(i, f"common common w{i} common") for i in range(300)]
+    X.write_index(X.build_postings(spark.createDataFrame(docs, "id long, text string")), scratch)
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/postings").groupBy("block").count().collect()]
+    assert sum(sizes) == 1200 and len(sizes) > 20 and max(sizes) < 150
+
+
 def test_near_search_gap_boundary(spark):
     seven = " ".join(["w"] * 7)
     eight = " ".join(["w"] * 8)
