@@ -5,24 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabgraph.session import cut_lineage
+from tabgraph.operators.graph import with_node_values
+from tabgraph.session import cut_lineage, stored
 
+#: Nodes with the most links, whose lowest neighbours are broadcast, so that their links need no common task.
+MOST_HUBS = 10_000
 
-def _lowest_neighbour(links: DataFrame) -> DataFrame:
-    """``(u, low)``: the smallest of each node and its neighbours, over links ``(u, v)``."""
-    return links.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+
+def _with_lowest(links: DataFrame) -> DataFrame:
+    """Links ``(u, v)`` with ``low``: the smallest of ``u`` and its neighbours."""
+    around = links.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("low"), F.count(F.lit(1)).alias("k"))
+    around = stored(around.select("node", F.least("node", "low").alias("low"), "k"), "lowest-neighbours")
+    hubs = around.orderBy(F.col("k").desc(), "node").limit(MOST_HUBS).select("node", "low")
+    return with_node_values(links, "u", "v", around.select("node", "low"), hubs)
 
 
 def _point_larger_to_lowest(links: DataFrame) -> DataFrame:
     """Link every neighbour above a node to the lowest node around that node."""
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    moved = both.join(_lowest_neighbour(both), "u").where(F.col("v") > F.col("u"))
+    moved = _with_lowest(both).where(F.col("v") > F.col("u"))
     return moved.select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
 
 
 def _point_smaller_to_lowest(links: DataFrame) -> DataFrame:
     """Link a node and its neighbours below it to the lowest of them; ``links`` have ``u > v``."""
-    moved = links.join(_lowest_neighbour(links), "u")
+    moved = _with_lowest(links)
     ends = moved.select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v"))
     return ends.where(F.col("u") != F.col("v")).distinct()
 
@@ -38,14 +45,14 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     star operations of the published MapReduce algorithm alternate until each
     component is a star around its smallest node, which takes a number of
     rounds that grows with the logarithm of the component size.  A hub's links
-    are never gathered in one row: its smallest neighbour is a partial
-    aggregate, and the join back can be split where the hub is skewed.
+    are never gathered in one row or task: its smallest neighbour is a partial
+    aggregate, and is broadcast back to them.
     """
     pairs = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
     stars = cut_lineage(pairs.where(F.col("u") != F.col("v")).distinct())
     before, now = None, _fingerprint(stars)
     while before != now:
-        stars = cut_lineage(_point_smaller_to_lowest(_point_larger_to_lowest(stars)))
+        stars = cut_lineage(_point_smaller_to_lowest(cut_lineage(_point_larger_to_lowest(stars))))
         before, now = now, _fingerprint(stars)
     centres = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(centres)

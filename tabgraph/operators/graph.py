@@ -122,7 +122,8 @@ def with_node_values(links: DataFrame, end: str, other: str, values: DataFrame,
     hubs = large.select(F.col("node").alias(end), F.struct(*names).alias("_hub"))
     marked = links.join(F.broadcast(hubs), end, "left")
     place = F.when(F.col("_hub").isNull(), 0).otherwise(F.xxhash64(other).bitwiseOR(F.lit(1)))
-    rest = values.select(F.col("node").alias(end), F.lit(0).cast("long").alias("_place"), F.struct(*names).alias("_own"))
+    zero = F.xxhash64("node").bitwiseAND(F.lit(0))  # by a plain 0, Spark would leave the place out of the shuffle
+    rest = values.select(F.col("node").alias(end), zero.cast("long").alias("_place"), F.struct(*names).alias("_own"))
     found = marked.withColumn("_place", place.cast("long")).join(rest, [end, "_place"], "left")
     return found.select(*links.columns, *[F.coalesce(F.col(f"_hub.{c}"), F.col(f"_own.{c}")).alias(c) for c in names])
 

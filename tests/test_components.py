@@ -1,6 +1,8 @@
 """Connected components, groups of nodes and settled PageRank."""
 
-from tabgraph.operators.components import connected_components
+from pyspark.sql import functions as F
+
+from tabgraph.operators.components import _with_lowest, connected_components
 from tabgraph.operators.graph import pagerank, pagerank_rounds, pagerank_settled
 
 
@@ -10,6 +12,19 @@ def test_chains_stars_and_loops(spark):
     assert got == {i: 100 for i in range(100, 161)} | {i: 1 for i in range(1, 8)} | {60: 60, 61: 60}
 
 
+def test_the_links_of_a_hub_are_spread_over_tasks(spark):
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"]
+    before = [spark.conf.get(n) for n in names]
+    try:
+        spark.conf.set(names[0], "-1"), spark.conf.set(names[1], "false")
+        found = _with_lowest(spark.createDataFrame([(900, i) for i in range(5, 300)], "u long, v long"))
+        rows = found.select("u", "v", "low", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert len(rows) == 295 and {r["low"] for r in rows} == {5} and len({r["task"] for r in rows}) > 1
+
+
 def test_settled_scores_hardly_move(spark):
     edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 1), (3, 4, 1), (1, 2, 1)], "src long, dst long, weight int")
     rows = {r["node"]: r for r in pagerank_settled(edges, 1e-6).collect()}
