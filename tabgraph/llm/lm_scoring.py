@@ -10,8 +10,7 @@ excluded there.
 The longest context is the word so far as a whole, for which the word's own
 count stands.  It is blended with the trie's prediction by the weight of an
 escape, the number of distinct words: ``(count + kinds * trie) / (total +
-kinds)``.  The trie serves words that are rare or new, so it learns each
-distinct training word once.
+kinds)``.  The trie learns every word of the training texts as often as they have it.
 
 The model adapts to each text as it reads it.  The words that the text has had
 so far are one more context, blended in the same way: ``(times before + kinds
@@ -185,15 +184,13 @@ def slices(words: list[bytes]) -> Iterator[list[bytes]]:
 
 
 def _list_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct sequences of each list, and how often its training words have them."""
+    """The distinct sequences of each list, and how often the training texts have them."""
     for batch in batches:
         for part, words, counts in zip(*batch.columns):
-            texts, trained = list(each_text(words.values)), counts.values.to_numpy() > 0
-            found = []
-            for known in (True, False):
-                for some in slices([w for w, t in zip(texts, trained) if t == known]):
-                    sequences, n = np.unique(sequences_of(some), return_counts=True)
-                    found.append((sequences, n * known))
+            found, times = [], iter(np.split(counts.values.to_numpy(), range(SLICE_WORDS, len(counts.values), SLICE_WORDS)))
+            for some in slices(list(each_text(words.values))):
+                sequences, at = np.unique(sequences_of(some), return_inverse=True)
+                found.append((sequences, np.bincount(at, np.repeat(next(times), [len(w) + 1 for w in some]))))
             distinct, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
             n = np.bincount(at, np.concatenate([f[1] for f in found])).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), part.as_py())), pa.array(distinct), pa.array(n)], ["part", "sequence", "n"])
@@ -211,15 +208,17 @@ def _group_logs(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"sequence": sequences, "log": ContextTrie(levels).logs(sequences)})
 
 
-def sequence_logs(sequences: DataFrame) -> DataFrame:
+def sequence_logs(sequences: DataFrame, ends: int = 1) -> DataFrame:
     """``(sequence, log)`` for each of ``sequences(sequence, n)`` and the end sign, by the trie of those with a count.
 
+    ``ends`` is how often the end sign was learnt.
+
     The trie is a table with a row for each context and byte after it.  A path is
     the last bytes of a sequence behind a 1, which tells paths of different length
     apart.  Sequences with like contexts are valued together, so that they share
     the rows they need.
     """
-    stops = sequences.sparkSession.createDataFrame([(STOP_SEQUENCE, 1)], "sequence long, n long")
+    stops = sequences.sparkSession.createDataFrame([(STOP_SEQUENCE, ends)], "sequence long, n long")
     whole = cut_lineage(sequences.select("sequence", "n").unionByName(stops).groupBy("sequence").agg(F.sum("n").alias("n")))
     groups = whole.count() // GROUP_SEQUENCES + 1
     nearest_first = [F.shiftright("sequence", 8 * back).bitwiseAND(F.lit(255)) for back in range(1, DEPTH + 1)]
@@ -300,7 +299,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     words, kinds = vocabulary.agg(*map(F.sum, in_list)).first()
     total, kinds = (words or 0) + texts, (kinds or 0) + (texts > 0)
     sequences = vocabulary.mapInArrow(_list_sequences, "part long, sequence long, n long")
-    logs = sequence_logs(sequences)
+    logs = sequence_logs(sequences, max(texts, 1))
     stop_log = logs.where(F.col("sequence") == STOP_SEQUENCE).first()["log"]
 
     def blend(count: np.ndarray, log: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -119,6 +120,16 @@ def test_trie_predictions_add_up_to_one():
         assert np.isclose((10 ** trie.logs(after)).sum(), 1)
 
 
+def test_the_trie_learns_a_word_as_often_as_texts_have_it(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "SLICE_WORDS", 2)
+    batch = pa.RecordBatch.from_pydict({"part": [7], "words": [["ab", "a", "new", "b"]], "counts": [[5, 3, 0, 2]]})
+    (got,) = lm_scoring._list_sequences([batch])
+    counts = dict(zip(got["sequence"].to_pylist(), got["n"].to_pylist()))
+    (first, second, end), (_, short_end), new = (lm_scoring.sequences_of([w]).tolist() for w in (b"ab", b"a", b"new"))
+    assert (counts[first], counts[second], counts[end], counts[short_end]) == (8, 5, 5, 3)
+    assert all(counts[s] == 0 for s in new) and set(got["part"].to_pylist()) == {7}
+
+
 def test_rare_sequences_stay_however_much_is_learnt(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "GROUP_SEQUENCES", 3)
     words = [b"the", b"then", b"tha", b"rare"]
