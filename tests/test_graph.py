@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tabgraph.operators import follows
 from tabgraph.operators import graph as G
 from tabgraph.operators.follows import follow_suggestions
 
@@ -221,3 +222,14 @@ def test_suggestions_through_hubs_and_others(spark, most_paths):
     rows += [(i, 100) for i in range(30)] + [(100, i) for i in range(20, 50)] + [(i, 101) for i in range(15, 40)] + [(101, i) for i in range(5, 45, 3)]  # two hubs
     got = follow_suggestions(spark.createDataFrame(rows, "src long, dst long"), 4, most_paths)
     assert sorted(map(tuple, got.collect())) == plain_suggestions(rows, 4)
+
+
+def test_suggestions_store_no_more_rows_than_there_are_links(spark, monkeypatch):
+    # 63 accounts follow each their own choice of 6 hubs, and every hub follows 60 others
+    rows = [(h, 1000 + 100 * h + i) for h in range(6) for i in range(60)] + [(100 + s, h) for s in range(1, 64) for h in range(6) if s >> h & 1]
+    sizes, store = [], follows.stored
+    monkeypatch.setattr(follows, "stored", lambda df, name: sizes.append((out := store(df, name)).count()) or out)
+    got = follow_suggestions(spark.createDataFrame(rows, "src long, dst long"), 4, 100)
+    assert max(sizes) <= len(rows)
+    want = {(100 + s, 1000 + 100 * min(h for h in range(6) if s >> h & 1) + i, 1, i + 1) for s in range(1, 64) for i in range(4)}
+    assert set(map(tuple, got.collect())) == want
