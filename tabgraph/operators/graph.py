@@ -163,7 +163,7 @@ def _dealt_links(links: DataFrame, per_group: int) -> tuple[DataFrame, DataFrame
 
     A group has about ``per_group`` links, so those of a hub spread over many
     tasks.  The links are persisted, not checkpointed: a cached relation keeps its
-    partitioning, so a search or a round of scores never shuffles links again.
+    partitioning, so a search never shuffles links again.
     They are read from a stored table if an executor is lost.
     """
     parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -182,34 +182,6 @@ def _to_all_groups(rows: DataFrame, large: DataFrame | None) -> DataFrame:
     return rows.join(large, "node", "left").withColumn("group", F.explode(groups)).drop("groups").withColumnRenamed("node", "src")
 
 
-def _pagerank(edges: DataFrame, damping: float, nodes: DataFrame | None, links_per_group: int) -> Iterator[DataFrame]:
-    """``(node, score, change)`` before the first round and after each one, without end.
-
-    Parallel edges are one link with a multiplicity.  A node's old score and number
-    of outgoing edges travel with its new contributions, so a round is one join with the links and one
-    aggregation.  Every round is stored, which keeps the plan short.
-    """
-    links = stored(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times")), "links")
-    dealt, large = _dealt_links(links, links_per_group)
-    out = links.groupBy(F.col("src").alias("node")).agg(F.sum("times").alias("out"))
-    own = stored((vertices(links) if nodes is None else nodes.select("node")).join(out, "node", "left"), "nodes")
-    n = max(own.count(), 1)
-    ranks = own.select("node", F.lit(1.0 / n).alias("score"), F.lit(0.0).alias("change"), "out")
-    try:
-        while True:
-            yield ranks.drop("out")
-            sent = _to_all_groups(ranks.where("out > 0").select("node", (F.col("score") / F.col("out")).alias("share")), large)
-            moved = dealt.join(sent, ["src", "group"]).select(F.col("dst").alias("node"), (F.col("share") * F.col("times")).alias("got"))
-            kept = ranks.select("node", F.lit(0.0).alias("got"), F.col("score").alias("old"), "out")
-            sums = moved.unionByName(kept, allowMissingColumns=True).groupBy("node").agg(*[F.sum(c).alias(c) for c in ("got", "old", "out")])
-            score = F.lit((1 - damping) / n) + F.lit(damping) * F.col("got")
-            # a target without an old score is none of the given nodes
-            scored = sums.where("old is not null").select("node", score.alias("score"), F.abs(score - F.col("old")).alias("change"), "out")
-            ranks = stored(scored, "scores")
-    finally:
-        dealt.unpersist()
-
-
 def pagerank_rounds(
     edges: DataFrame, rounds: Iterable[int], damping: float = 0.85, nodes: DataFrame | None = None, links_per_group: int = LINKS_PER_PART
 ) -> dict[int, DataFrame]:
@@ -255,10 +227,10 @@ def pagerank_deltas(edges: DataFrame, rounds: int = 50, damping: float = 0.85, n
     chosen from the data.
     """
     moves = []
-    with closing(_pagerank(edges, damping, nodes, 100_000)) as run:
-        for step, scores in zip(range(rounds + 1), run):
+    with closing(rank_rounds(edges, damping, nodes, LINKS_PER_PART)) as run:
+        for step, ranks in zip(range(rounds + 1), run):
             if step:
-                moves.append((step, *scores.agg(F.sum("change"), F.max("change")).first()))
+                moves.append((step, ranks.total_change, ranks.max_change))
     return edges.sparkSession.createDataFrame([m for m in moves if m[1] is not None], "round int, total_change double, max_change double")
 
 
